@@ -126,16 +126,19 @@ def frame_count_expr(n: Column, d: Column, h: Column) -> Column:
     return F.when(n > 0, k).otherwise(F.lit(0))
 
 
-def frame_signals(calibrated: DataFrame) -> DataFrame:
+def frame_signals(calibrated: DataFrame, chunk: int = edf.CHUNK_SAMPLES, max_window: int = 250) -> DataFrame:
     """Zero-padded frames ``x[k·h : k·h+d]`` of each channel, one row per frame.
 
     Input rows are chunks (``calibrated_selection``) with ``window`` and ``hop``.
     A frame belongs to the chunk where it starts; the first ``d−1`` samples of
-    the next chunk complete frames that run past the chunk end.
+    the following chunks (as many as ``max_window`` needs at this ``chunk``
+    size) complete frames that run past the chunk end.
     """
     d, h = F.col("window"), F.col("hop")
-    by_channel = Window.partitionBy("path", "channel_idx").orderBy("start_idx")
-    nxt = F.lead(F.slice("samples", F.lit(1), d - 1)).over(by_channel)
+    span = max(1, -(-(max_window - 1) // chunk))
+    by_channel = Window.partitionBy("path", "channel_idx").orderBy("start_idx").rowsBetween(1, span)
+    heads = F.flatten(F.collect_list(F.slice("samples", F.lit(1), d - 1)).over(by_channel))
+    nxt = F.slice(heads, F.lit(1), d - 1)
     ext = calibrated.withColumn("ext", F.concat("samples", F.coalesce(nxt, F.array().cast("array<double>"))))
     start, length = F.col("start_idx"), F.size("samples")
     k_total = frame_count_expr(F.col("n_samples"), d, h)

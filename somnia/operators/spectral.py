@@ -99,7 +99,9 @@ def periodograms(files: DataFrame, settings: DataFrame | list[ChannelSetting],
 
 def frames(files: DataFrame, settings: DataFrame | list[ChannelSetting]) -> DataFrame:
     """Frames of the calibrated selected channels (see ``signals.frame_signals``)."""
-    return signals.frame_signals(signals.calibrated_selection(files, _settings(settings)))
+    conf = _settings(settings)
+    widest = max(s.window for s in selected_channels(conf))
+    return signals.frame_signals(signals.calibrated_selection(files, conf), max_window=widest)
 
 
 def taper_frames(framed: DataFrame, ratio: float = TAPER_RATIO) -> DataFrame:

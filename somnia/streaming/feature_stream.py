@@ -42,7 +42,7 @@ def start_feature_stream(spark: SparkSession, source_folder: str, conf: list[Cha
     """Start the stream; with ``available_now`` it stops after the files present now."""
     required = [s.channel for s in selected_channels(conf)]
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("maxFileAge", "36500d"))
+              .option("maxFileAge", "36500d").option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source_folder)

@@ -95,7 +95,7 @@ def start_score_stream(spark: SparkSession, source_folder: str, intercept: float
                        channels: Sequence[str] = ("EEG", "ECG", "EMG"), resolution: int = 250,
                        available_now: bool = True) -> StreamingQuery:
     """Score arriving export lines (Parquet files with ``EXPORT_SCHEMA``) with a fixed model."""
-    lines = (spark.readStream.schema(EXPORT_SCHEMA).parquet(source_folder)
+    lines = (spark.readStream.schema(EXPORT_SCHEMA).option("recursiveFileLookup", "true").parquet(source_folder)
              .filter(F.col("id").isNotNull() & F.col("Channel").isin(*channels)))
     fn = _scorer(list(channels), resolution, float(intercept), np.asarray(coefficients, dtype=np.float64),
                  np.asarray(mean, dtype=np.float64), np.asarray(std, dtype=np.float64))
