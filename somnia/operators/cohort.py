@@ -27,6 +27,44 @@ RESOLUTION = 250
 """Values per channel in the feature vector."""
 
 
+# DuckDB statements stating what some of these jobs return, over a view named
+# ``spectra_export``; the test suite compares the jobs with them.
+LATEST_PER_CHANNEL_SQL = """
+SELECT id AS recording_id, Channel AS channel,
+       list_transform(string_split(value, ','), lambda x: TRY_CAST(x AS DOUBLE)) AS log_power,
+       part_file, line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY id, Channel ORDER BY part_file DESC, line_no DESC) AS rn
+      FROM spectra_export WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+FEATURE_LAYOUT_SQL = """
+WITH cur AS (""" + LATEST_PER_CHANNEL_SQL + """)
+SELECT channel, count(*) AS n_recordings, min(len(log_power)) AS min_length, max(len(log_power)) AS max_length
+FROM cur GROUP BY channel
+"""
+
+WITH_SUBJECT_ID_SQL = """
+SELECT DISTINCT id AS recording_id,
+       CASE WHEN regexp_full_match(trim(split_part(id, '-', 2)), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(split_part(id, '-', 2)) AS BIGINT) END AS subject_id
+FROM spectra_export WHERE id IS NOT NULL
+"""
+
+SUPERSEDED_LINES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, Channel ORDER BY part_file DESC, line_no DESC) AS rn,
+         list_transform(string_split(value, ','), lambda x: TRY_CAST(x AS DOUBLE)) AS v
+  FROM spectra_export WHERE id IS NOT NULL)
+SELECT o.part_file, o.line_no, o.id AS recording_id, o.Channel AS channel,
+       len(o.v) = len(c.v) AND list_bool_and(list_transform(range(1, len(o.v) + 1),
+           lambda i: coalesce(o.v[i] = c.v[i] OR (isnan(o.v[i]) AND isnan(c.v[i])), o.v[i] IS NULL AND c.v[i] IS NULL)))
+         AS same_values
+FROM ranked o JOIN ranked c ON o.id = c.id AND o.Channel = c.Channel AND c.rn = 1
+WHERE o.rn > 1
+"""
+
+
 def _line_order() -> Column:
     return F.struct("part_file", "line_no")
 
