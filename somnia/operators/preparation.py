@@ -46,7 +46,7 @@ def _position_array(stats: DataFrame, column: str) -> Column:
     values = [None] * len(rows)
     for r in rows:
         values[r["position"]] = float(r[column])
-    return F.array(*[F.lit(v) for v in values]).cast("array<double>")
+    return F.lit(values).cast("array<double>")
 
 
 def standardizer(keys: DataFrame) -> tuple[Column, DataFrame]:

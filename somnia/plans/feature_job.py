@@ -89,6 +89,10 @@ def union_batches(*runs: DataFrame) -> DataFrame:
     return out
 
 
+STAGED_SCHEMA = "path string, channel string, recording_id string, log_power array<double>, batch int"
+"""Schema of the resumable staging table (``batch`` is the partition folder)."""
+
+
 def staged_periodograms(files: DataFrame, conf: list[ChannelSetting], n_batches: int) -> DataFrame:
     """Periodograms of valid files with their batch, as the resumable staging holds them."""
     pg = spectral.periodograms(files, conf)
@@ -113,7 +117,7 @@ def resume_feature_extraction(files: DataFrame, settings: DataFrame | list[Chann
     expected = (checked.select("path", staging.batch_of(F.col("recording_id"), n_batches).alias("batch"),
                                F.explode(F.array(*[F.lit(c) for c in chosen])).alias("channel")))
     if staging.staging_exists(spark, staging_folder):
-        staged = staging.read_staging(spark, staging_folder).select("path", "batch", "channel")
+        staged = staging.read_staging(spark, staging_folder, STAGED_SCHEMA).select("path", "batch", "channel")
         seen = staged.groupBy("path", "batch", "channel").agg(F.count("*").alias("n"))
         cmp = expected.join(seen, ["path", "batch", "channel"], "full_outer")
         bad = cmp.filter(F.col("n").isNull() | (F.col("n") != 1)).select("batch").distinct()
@@ -128,8 +132,8 @@ def resume_feature_extraction(files: DataFrame, settings: DataFrame | list[Chann
         batch = staging.batch_of(recording_id(F.col("path")), n_batches)
         todo = listing.filter(edf.is_edf_path(F.col("path")) & batch.isin(redo))
         staging.write_batches(staged_periodograms(todo, conf, n_batches), staging_folder)
-    return staging.read_staging(spark, staging_folder).select("path", "batch", "channel", "recording_id",
-                                                              "log_power")
+    return staging.read_staging(spark, staging_folder, STAGED_SCHEMA).select(
+        "path", "batch", "channel", "recording_id", "log_power")
 
 
 def merge_periodograms(current: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ class TrainedModel:
 
     def margin(self, features: str = "scaled"):
         """``intercept + β·features`` as a column; β is inlined (one value per feature)."""
-        beta = F.array(*[F.lit(float(v)) for v in self.coefficients]).cast("array<double>")
+        beta = F.lit([float(v) for v in self.coefficients]).cast("array<double>")
         return F.lit(self.intercept) + dot(F.col(features), beta)
 
 

@@ -41,9 +41,16 @@ def write_batches(rows: DataFrame, folder: str) -> None:
      .partitionBy("batch").parquet(folder))
 
 
-def read_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """All batches as one table; ``batch`` comes from the folder names."""
-    return spark.read.option("basePath", folder).parquet(folder)
+def read_staging(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """All batches as one table; ``batch`` comes from the folder names.
+
+    With a ``schema`` (including ``batch``) an empty or partly written dataset
+    still reads, as an empty or partial table.
+    """
+    reader = spark.read.option("basePath", folder)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(folder)
 
 
 def staging_exists(spark: SparkSession, folder: str) -> bool:
