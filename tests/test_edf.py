@@ -82,7 +82,7 @@ def test_calibration_example(spark):
     assert cal[1] == pytest.approx(0.0019073777, abs=1e-9)
 
 
-def _reference_spectra(content: bytes, setting: ChannelSetting, ratio: float, resolution: int) -> np.ndarray:
+def _direct_spectra(content: bytes, setting: ChannelSetting, ratio: float, resolution: int) -> np.ndarray:
     """Spectrum from a straight per-frame DFT sum, independent of the frame-sum shortcut."""
     ns = int(content[252:256].decode().strip())
     nrec = int(content[236:244].decode().strip())
@@ -102,7 +102,7 @@ def _reference_spectra(content: bytes, setting: ChannelSetting, ratio: float, re
     return sm.log_power(z.real, z.imag)[sm.resample_index(d, resolution)]
 
 
-def test_fused_equals_step_by_step_and_reference(spark):
+def test_fused_equals_step_by_step_and_direct_sum(spark):
     rng = np.random.default_rng(11)
     sigs, data = three_channels(5, rng, spr=(13, 7, 5))
     files = {"s-1.edf": edf_bytes(sigs, 5, data=data), "s-2.edf": edf_bytes(sigs[:2] + sigs[2:], 5, data=data)}
@@ -125,7 +125,7 @@ def test_fused_equals_step_by_step_and_reference(spark):
             assert np.allclose(got[k], fused[k], atol=1e-9)
     content = files["s-1.edf"]
     for s in SETTINGS[:3]:
-        ref = _reference_spectra(content, s, 0.5, 8)
+        ref = _direct_spectra(content, s, 0.5, 8)
         assert np.allclose(fused[("file:/data/psg/site01/s-1.edf", s.channel)], ref, atol=1e-9)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from somnia.operators import training
 
 
-def _newton_reference(x, y, w, c, iters=100):
+def _newton_direct(x, y, w, c, iters=100):
     """Plain NumPy Newton solve of ½‖β‖² + C·Σ w·logloss with a free intercept."""
     xa = np.hstack([np.ones((len(x), 1)), x])
     b = np.zeros(xa.shape[1])
@@ -48,7 +48,7 @@ def test_path_matches_independent_newton(spark, data, parts):
     for r in res:
         m = fold != r["fold"]
         w = copies[m] * np.where(y[m] > 0, 2.9, 0.25)
-        ref = _newton_reference(x[m], y[m], w, r["c"])
+        ref = _newton_direct(x[m], y[m], w, r["c"])
         got = np.concatenate([[r["intercept"]], r["coefficients"]])
         assert np.abs(got - ref).max() <= 1e-6 * max(1.0, np.abs(ref).max())
         held = fold == r["fold"]
