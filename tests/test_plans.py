@@ -3,6 +3,7 @@
 from somnia.operators import spectral
 from somnia.plans import jobs
 
+
 def test_periodograms_do_not_shuffle(spark, sf001):
     files = jobs.table(spark, sf001, "edf_files")
     settings = jobs.table(spark, sf001, "channel_settings")
@@ -10,6 +11,7 @@ def test_periodograms_do_not_shuffle(spark, sf001):
     assert "Exchange" not in plan
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
 
+
 def test_outcome_reader_prunes_columns(spark, sf001):
     df = jobs.read_outcomes(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
