@@ -173,7 +173,7 @@ def predictor(spark: SparkSession, model: LanguageModel):
                 cost = phrases * model.bits / np.maximum(size, 1)[:, None]
                 best = np.argmin(cost, axis=1)
                 ranked = np.sort(cost, axis=1)
-                sure = 1 - ranked[:, 0] / ranked[:, 1] if cost.shape[1] > 1 and len(part) else np.ones(len(part))
+                sure = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1e-9) if cost.shape[1] > 1 and len(part) else np.ones(len(part))
                 known = np.flatnonzero(size > 0)
                 names[begin + known] = np.array(model.languages, dtype=object)[best[known]]
                 score[begin + known] = sure[known]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnia.llm import decontamination, language_id, mixing, sharding, simhash
+from somnia.llm import (decontamination, language_id, masked_scoring, mixing, pseudonyms, sharding, simhash, token_counts,
+                        vector_search)
 from somnia.plans.jobs import table
 
 
@@ -21,6 +24,26 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def find_nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return vector_search.nearest(table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of each document for the tokenizer file in the folder that TOKENIZER_DIR names."""
+    return token_counts.count_tokens(table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def score_document_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """How well a network that learned from all documents predicts each document's characters from both sides."""
+    return masked_scoring.score_documents(table(spark, tables, "documents"))
+
+
+def pseudonymise_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents with personal numbers and dates replaced; the setting ``spark.somnia.pseudonymKey`` holds the secret."""
+    return pseudonyms.pseudonymised(table(spark, tables, "documents"), spark.conf.get("spark.somnia.pseudonymKey", "no secret is set"))
+
+
 def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how much of them."""
     return decontamination.contamination(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
