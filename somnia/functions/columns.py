@@ -15,7 +15,9 @@ NEG_INF = float("-inf")
 
 
 def header_text(content: Column, offset, width) -> Column:
-    """Fixed-width header field at byte ``offset`` (0-based) as trimmed UTF-8 text.
+    """Fixed-width header field at byte ``offset`` (0-based) as trimmed text.
+
+    Bytes that are no UTF-8, such as a Latin-1 micro sign, become replacement characters.
 
     ``offset`` and ``width`` may be ints or integer columns. The field is null
     when the binary value is too short to hold it.
@@ -23,7 +25,7 @@ def header_text(content: Column, offset, width) -> Column:
     off = offset if isinstance(offset, Column) else F.lit(offset)
     wid = width if isinstance(width, Column) else F.lit(width)
     raw = F.substring(content, off + 1, wid)
-    return F.when(F.length(content) >= off + wid, F.trim(F.decode(raw, "UTF-8")))
+    return F.when(F.length(content) >= off + wid, F.trim(F.make_valid_utf8(raw.cast("string"))))
 
 
 def parse_int(text: Column) -> Column:

@@ -25,12 +25,14 @@ def scaler_statistics(keys: DataFrame) -> DataFrame:
 
     Two passes (mean, then squared deviations from it) keep the deviation exact
     to rounding; each pass is a partial aggregation emitting one row per
-    position and partition.
+    position and partition. A position whose values are all equal has that value
+    as its mean and the deviation 0, which rounding would miss.
     """
     exploded = keys.select(F.col("copies").cast("double").alias("w"),
                            F.posexplode("features").alias("position", "x"))
     means = (exploded.groupBy("position")
-             .agg((F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"),
+             .agg(F.when(F.min("x") == F.max("x"), F.min("x"))
+                  .otherwise(F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"),
                   F.sum("w").cast("bigint").alias("n")))
     mean_arr = _position_array(means, "mean")
     dev = keys.select(F.col("copies").cast("double").alias("w"),

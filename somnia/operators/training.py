@@ -5,12 +5,16 @@ Objective per model: ``½‖β‖² + C·Σ wᵢ·(ln(1 + e^{zᵢ}) − yᵢ·z
 
 The training rows stay distributed. Each Newton iteration is one Spark pass:
 every task computes, for all models of the batch, the loss, gradient and
-Hessian over its rows (NumPy on Arrow batches), the partial sums are added up
-on the executors (tree sum), and the task that finishes the sum solves the
-Newton systems, so only per-model ``(p+1)``-sized steps and gradients reach the
-driver. Models of one regularisation
-value are fitted together (one per fold); the grid is walked from small to
-large ``C`` with warm starts, so each value converges in a few passes.
+Hessian over its rows (NumPy on Arrow batches). The partial sums of each model
+are added up in tasks of its own (tree sum), the last of which solves its Newton
+system, so only per-model ``(p+1)``-sized steps and gradients reach the driver.
+Models of one regularisation value are fitted together (one per fold), and those
+that have converged leave the passes; the grid is walked from small to large
+``C`` with warm starts, so each value converges in a few passes.
+
+Where the training rows of a fold have one class only, the intercept has no finite
+optimum. Such a fold gets zero coefficients and the intercept
+``ln((n₁ + 1) / (n₀ + 1))``, which predicts the class that is there.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +42,9 @@ HESSIAN_BUDGET_BYTES = 256 << 20
 ROWS_PER_PARTITION = 16384
 """Training rows per partition (about 100 MB of float64 features at 750 features)."""
 
+MIN_ROWS_PER_PARTITION = 256
+"""Fewer training rows than ``ROWS_PER_PARTITION`` are spread over the cores in parts of at least this size."""
+
 TREE_FAN_IN = 16
 
 NEWTON_TOL = 1e-6
@@ -87,6 +95,10 @@ class PassResult:
     held_correct: np.ndarray  # (M,)
     held_total: np.ndarray    # (M,)
 
+    def only(self, models: np.ndarray) -> PassResult:
+        return PassResult(*[None if v is None else v[models] for v in
+                            (self.loss, self.grad, self.step, self.slope, self.held_correct, self.held_total)])
+
 
 def _partition_stats(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, folds: np.ndarray,
                      weights: np.ndarray, want_hessian: bool) -> Iterator[pa.RecordBatch]:
@@ -122,71 +134,52 @@ def _partition_stats(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, folds
         hit = ((z > 0) == (y[:, None] > 0.5)) & held
         correct += (cnt[:, None] * hit).sum(axis=0)
         total += (cnt[:, None] * held).sum(axis=0)
-    parts = [loss, grad.ravel(), correct, total] + ([hess.ravel()] if want_hessian else [])
-    yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(parts).tobytes()], pa.binary())], names=["blob"])
-
-
-def _sum_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    acc = None
-    for batch in batches:
-        for b in batch.column("blob"):
-            v = np.frombuffer(b.as_buffer(), dtype=np.float64)
-            acc = v.copy() if acc is None else acc + v
-    if acc is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([acc.tobytes()], pa.binary())], names=["blob"])
-
+    blobs = [np.concatenate([[loss[j], correct[j], total[j]], grad[j], hess[j].ravel() if want_hessian else []]).tobytes()
+             for j in range(m)]
+    part = TaskContext.get().partitionId()
+    yield pa.RecordBatch.from_arrays([pa.array(range(m), pa.int32()), pa.array([part] * m, pa.int32()), pa.array(blobs, pa.binary())],
+                                     names=["model", "part", "blob"])
 
-def _solve_blobs(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, c: np.ndarray,
-                 want_hessian: bool) -> Iterator[pa.RecordBatch]:
-    """Sum partial blobs and, with Hessians, replace them by Newton steps.
 
-    Runs in the one task that finishes the sum, so Hessians never reach the driver.
-    """
-    m, q = coefs.shape
-    acc = None
-    for batch in _sum_blobs(batches):
-        acc = np.frombuffer(batch.column("blob")[0].as_buffer(), dtype=np.float64)
-    if acc is None:
-        acc = np.zeros(m * (2 + q) + (m * q * q if want_hessian else 0))
-    head = acc[:m * (q + 3)]
-    out = [head]
-    if want_hessian:
-        loss, grad = head[:m], head[m:m + m * q].reshape(m, q)
-        hess = acc[m * (q + 3):].reshape(m, q, q)
-        steps, slopes = _newton_steps(coefs, c, grad, hess)
-        out += [steps.ravel(), slopes]
-    yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(out).tobytes()], pa.binary())], names=["blob"])
+def _added(table: pa.Table) -> np.ndarray:
+    total = None
+    for b in table["blob"]:
+        v = np.frombuffer(b.as_buffer(), dtype=np.float64)
+        total = v.copy() if total is None else total + v
+    return total
 
 
-_BLOB_SCHEMA = T.StructType([T.StructField("blob", T.BinaryType())])
+def _add(table: pa.Table) -> pa.Table:
+    """One row for the partial sums of a model."""
+    return table.slice(0, 1).set_column(2, "blob", pa.array([_added(table).tobytes()], pa.binary()))
 
 
 def _run_pass(rows: DataFrame, n_parts: int, coefs: np.ndarray, folds: np.ndarray,
               weights: np.ndarray, want_hessian: bool, c: np.ndarray | None = None) -> PassResult:
-    """One distributed pass: per-partition sums, a tree sum on the executors, and
-    (with Hessians) the Newton solve in the final task; only O(models·features)
-    numbers are collected."""
+    """One distributed pass: sums per partition and model, then a tree sum and (with
+    Hessians) the Newton solve per model; only O(models·features) numbers are collected."""
     m, q = coefs.shape
-    cc = np.ones(m) if c is None else c
-    if n_parts == 1:
-        out = rows.mapInArrow(lambda it: _solve_blobs(_partition_stats(it, coefs, folds, weights, want_hessian),
-                                                      coefs, cc, want_hessian), _BLOB_SCHEMA)
-    else:
-        partial = rows.mapInArrow(
-            lambda it: _partition_stats(it, coefs, folds, weights, want_hessian), _BLOB_SCHEMA)
-        level = n_parts
-        while level > TREE_FAN_IN:
-            level = math.ceil(level / TREE_FAN_IN)
-            partial = partial.repartition(level).mapInArrow(_sum_blobs, _BLOB_SCHEMA)
-        out = partial.repartition(1).mapInArrow(lambda it: _solve_blobs(it, coefs, cc, want_hessian),
-                                                _BLOB_SCHEMA)
-    blobs = out.collect()
-    total = np.frombuffer(blobs[0]["blob"], dtype=np.float64)
-    sizes = [m, m * q, m, m] + ([m * q, m] if want_hessian else [])
-    chunks = np.split(total, np.cumsum(sizes)[:-1])
-    return PassResult(chunks[0], chunks[1].reshape(m, q),
-                      chunks[4].reshape(m, q) if want_hessian else None,
-                      chunks[5] if want_hessian else None, chunks[2], chunks[3])
+
+    def finish(table: pa.Table) -> pa.Table:
+        total = _added(table)
+        if want_hessian:
+            j = table["model"][0].as_py()
+            grad, hess = total[3:3 + q], total[3 + q:].reshape(q, q)
+            step, slope = _newton_step(coefs[j], c[j], grad, hess)
+            total = np.concatenate([total[:3 + q], step, [slope]])
+        return table.slice(0, 1).set_column(2, "blob", pa.array([total.tobytes()], pa.binary()))
+
+    schema = "model int, part int, blob binary"
+    partial = rows.mapInArrow(lambda it: _partition_stats(it, coefs, folds, weights, want_hessian), schema)
+    level = n_parts
+    while level > TREE_FAN_IN:
+        level = math.ceil(level / TREE_FAN_IN)
+        partial = partial.withColumn("part", F.floor(F.col("part") / TREE_FAN_IN).cast("int")) \
+            .groupBy("model", "part").applyInArrow(_add, schema)
+    found = partial.groupBy("model").applyInArrow(finish, schema).collect()
+    total = np.stack([np.frombuffer(r["blob"], dtype=np.float64) for r in sorted(found, key=lambda r: r["model"])])
+    return PassResult(total[:, 0], total[:, 3:3 + q], total[:, 3 + q:3 + 2 * q] if want_hessian else None,
+                      total[:, -1] if want_hessian else None, total[:, 1], total[:, 2])
 
 
 # ---------------------------------------------------------------- the solver
@@ -195,23 +188,30 @@ def _objective(coefs: np.ndarray, c: np.ndarray, loss: np.ndarray) -> np.ndarray
     return 0.5 * (coefs[:, 1:] ** 2).sum(axis=1) + c * loss
 
 
-def _newton_steps(coefs: np.ndarray, c: np.ndarray, grad: np.ndarray,
-                  hess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    m, q = coefs.shape
-    steps = np.zeros_like(coefs)
-    slopes = np.zeros(m)
-    reg = np.ones(q)
+def _newton_step(coefs: np.ndarray, c: float, grad: np.ndarray, hess: np.ndarray) -> tuple[np.ndarray, float]:
+    """The step of one model, and the slope of its objective along it."""
+    reg = np.ones(len(coefs))
     reg[0] = 0.0
-    for j in range(m):
-        g = c[j] * grad[j] + reg * coefs[j]
-        h = c[j] * hess[j] + np.diag(reg)
-        h[0, 0] += 1e-12 * max(1.0, h[0, 0])
-        try:
-            steps[j] = np.linalg.solve(h, g)
-        except np.linalg.LinAlgError:
-            steps[j] = np.linalg.lstsq(h, g, rcond=None)[0]
-        slopes[j] = g @ steps[j]
-    return steps, slopes
+    g = c * grad + reg * coefs
+    h = c * hess + np.diag(reg)
+    h[0, 0] += 1e-12 * max(1.0, h[0, 0])
+    try:
+        step = np.linalg.solve(h, g)
+    except np.linalg.LinAlgError:
+        step = np.linalg.lstsq(h, g, rcond=None)[0]
+    return step, float(g @ step)
+
+
+def _one_class_folds(rows: DataFrame, folds: Sequence[int]) -> dict[int, float]:
+    """Folds whose training rows lack a class, with the intercept that stands in for the fit."""
+    counts = [(r["fold"], r["label"], r["n"]) for r in
+              rows.groupBy("fold", "label").agg(F.sum("fold_copies").alias("n")).collect()]
+    out = {}
+    for f in folds:
+        n = [sum(k for fold, label, k in counts if fold != f and label == y) for y in (0, 1)]
+        if not all(n):
+            out[int(f)] = math.log((n[1] + 1) / (n[0] + 1))
+    return out
 
 
 def fit_path(rows: DataFrame, folds: Sequence[int], cs: Sequence[float], class_w: dict[int, float],
@@ -227,11 +227,19 @@ def fit_path(rows: DataFrame, folds: Sequence[int], cs: Sequence[float], class_w
     which starts from that same point, so scoring costs no extra pass.
     """
     q = n_features + 1
-    folds_arr = np.asarray(folds, dtype=np.int64)
+    constant = _one_class_folds(rows, folds)
+    folds_arr = np.asarray([f for f in folds if f not in constant], dtype=np.int64)
     weights = np.array([class_w.get(0, 1.0), class_w.get(1, 1.0)])
     max_models = max(1, HESSIAN_BUDGET_BYTES // (8 * q * q))
     grid = sorted(float(v) for v in cs)
     results = []
+    if constant:
+        fixed = np.zeros((len(constant), q))
+        fixed[:, 0] = list(constant.values())
+        held = _run_pass(rows, n_parts, fixed, np.array(list(constant)), weights, False)
+        results = [{"fold": f, "c": c_val, "accuracy": float(held.held_correct[j] / held.held_total[j]) if held.held_total[j] else math.nan,
+                    "intercept": b, "coefficients": [0.0] * n_features}
+                   for j, (f, b) in enumerate(constant.items()) for c_val in grid]
     for start in range(0, len(folds_arr), max_models):
         group = folds_arr[start:start + max_models]
         coefs = np.zeros((len(group), q))
@@ -257,37 +265,34 @@ def _newton(rows: DataFrame, n_parts: int, coefs: np.ndarray, folds: np.ndarray,
             weights: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, PassResult]:
     """Damped Newton from ``coefs``; returns the solution and the pass at the start point.
 
-    Once every step is below ``NEWTON_TOL`` relative to the coefficients, the
-    step is applied and the loop stops: with quadratic convergence the error
-    left is of the order of the squared step.
+    Once a model's step is below ``NEWTON_TOL`` relative to its coefficients, the
+    step is applied and the model is done: with quadratic convergence the error
+    left is of the order of the squared step. A model that does not get there
+    within ``MAX_NEWTON_ITER`` steps is an error.
     """
-    res = _run_pass(rows, n_parts, coefs, folds, weights, True, c)
-    first = res
+    res = first = _run_pass(rows, n_parts, coefs, folds, weights, True, c)
+    coefs, at = coefs.copy(), np.arange(len(coefs))
     for _ in range(MAX_NEWTON_ITER):
-        steps, slopes = res.step, res.slope
-        scale = np.maximum(1.0, np.abs(coefs).max(axis=1))
-        if (np.abs(steps).max(axis=1) <= NEWTON_TOL * scale).all():
-            return coefs - steps, first
-        obj = _objective(coefs, c, res.loss)
-        trial = coefs - steps
-        new = _run_pass(rows, n_parts, trial, folds, weights, True, c)
-        ok = _objective(trial, c, new.loss) <= obj - 1e-4 * slopes + 1e-12 * np.abs(obj)
-        if ok.all():
-            coefs, res = trial, new
-            continue
-        alphas = 0.5 ** np.arange(1, 21)
-        cand = np.concatenate([coefs - a * steps for a in alphas])
-        rep = np.tile(folds, len(alphas))
-        lres = _run_pass(rows, n_parts, cand, rep, weights, False)
-        objs = _objective(cand, np.tile(c, len(alphas)), lres.loss).reshape(len(alphas), -1)
-        chosen = trial.copy()
-        for j in np.nonzero(~ok)[0]:
-            good = np.nonzero(objs[:, j] <= obj[j] - 1e-4 * alphas * slopes[j] + 1e-12 * abs(obj[j]))[0]
-            a = alphas[good[0]] if len(good) else 0.0
-            chosen[j] = coefs[j] - a * steps[j]
-        coefs = chosen
-        res = _run_pass(rows, n_parts, coefs, folds, weights, True, c)
-    return coefs, first
+        near = np.abs(res.step).max(axis=1) <= NEWTON_TOL * np.maximum(1.0, np.abs(coefs[at]).max(axis=1))
+        coefs[at[near]] -= res.step[near]
+        at, res = at[~near], res.only(~near)
+        if not len(at):
+            return coefs, first
+        obj = _objective(coefs[at], c[at], res.loss)
+        trial = coefs[at] - res.step
+        new = _run_pass(rows, n_parts, trial, folds[at], weights, True, c[at])
+        bad = np.flatnonzero(~(_objective(trial, c[at], new.loss) <= obj - 1e-4 * res.slope + 1e-12 * np.abs(obj)))
+        if len(bad):
+            shorter = 0.5 ** np.arange(1, 21)
+            tries = np.concatenate([coefs[at[bad]] - a * res.step[bad] for a in shorter])
+            loss = _run_pass(rows, n_parts, tries, np.tile(folds[at[bad]], len(shorter)), weights, False).loss
+            objs = _objective(tries, np.tile(c[at[bad]], len(shorter)), loss).reshape(len(shorter), -1)
+            for k, j in enumerate(bad):
+                good = np.flatnonzero(objs[:, k] <= obj[j] - 1e-4 * shorter * res.slope[j] + 1e-12 * abs(obj[j]))
+                trial[j] = coefs[at[j]] - (shorter[good[0]] if len(good) else 0.0) * res.step[j]
+            new = _run_pass(rows, n_parts, trial, folds[at], weights, True, c[at])
+        coefs[at], res = trial, new
+    raise RuntimeError(f"no convergence for C = {c[at].tolist()} in folds {folds[at].tolist()}")
 
 
 def training_rows(fold_rows: DataFrame) -> tuple[DataFrame, int, int]:
@@ -298,7 +303,8 @@ def training_rows(fold_rows: DataFrame) -> tuple[DataFrame, int, int]:
                             F.col("fold_copies").cast("bigint").alias("fold_copies"))
     stats = slim.agg(F.count("*").alias("n"), F.max(F.size("scaled")).alias("p")).first()
     n, p = int(stats["n"]), int(stats["p"] or 0)
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    cores = fold_rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION), min(cores, n // MIN_ROWS_PER_PARTITION))
     persisted = slim.repartition(parts).persist()
     persisted.count()
     return persisted, parts, p

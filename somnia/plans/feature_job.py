@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from somnia.functions.columns import all_finite, recording_id, subject_id
 from somnia.operators import spectral
 from somnia.plans import cohort_job
+from somnia.plans.materialize import checkpointed
 from somnia.sources import edf, spectra_csv, staging
 from somnia.sources.settings import ChannelSetting, load_channel_settings, selected_channels
 
@@ -107,7 +108,8 @@ def resume_feature_extraction(files: DataFrame, settings: DataFrame | list[Chann
     A batch is complete when its staged ``(path, channel)`` rows are exactly the
     expected ones (valid files of the batch × selected channels), each once.
     The expected set comes from headers alone. Incomplete batches are rewritten
-    as whole folders; complete ones are not touched.
+    as whole folders; complete ones are not touched. Rows of files that are gone, or
+    that belong to another batch since the number of files changed, count as wrong.
     """
     spark = files.sparkSession
     conf = settings if isinstance(settings, list) else load_channel_settings(settings)
@@ -116,22 +118,22 @@ def resume_feature_extraction(files: DataFrame, settings: DataFrame | list[Chann
     n_batches = staging.batch_count(checked.count())
     expected = (checked.select("path", staging.batch_of(F.col("recording_id"), n_batches).alias("batch"),
                                F.explode(F.array(*[F.lit(c) for c in chosen])).alias("channel")))
-    if staging.staging_exists(spark, staging_folder):
-        staged = staging.read_staging(spark, staging_folder, STAGED_SCHEMA).select("path", "batch", "channel")
-        seen = staged.groupBy("path", "batch", "channel").agg(F.count("*").alias("n"))
-        cmp = expected.join(seen, ["path", "batch", "channel"], "full_outer")
-        bad = cmp.filter(F.col("n").isNull() | (F.col("n") != 1)).select("batch").distinct()
-        exp_b = expected.select("batch").distinct()
-        have_b = staged.select("batch").distinct()
-        missing_b = exp_b.join(have_b, "batch", "left_anti")
-        redo = [r["batch"] for r in bad.union(missing_b).distinct().collect()]
+    if not staging.staging_exists(spark, staging_folder):
+        staging.write_staging(staged_periodograms(files, conf, n_batches), staging_folder, n_batches, "recording_id")
     else:
-        redo = list(range(n_batches))
-    if redo:
-        listing = edf.normalize_listing(files)
-        batch = staging.batch_of(recording_id(F.col("path")), n_batches)
-        todo = listing.filter(edf.is_edf_path(F.col("path")) & batch.isin(redo))
-        staging.write_batches(staged_periodograms(todo, conf, n_batches), staging_folder)
+        staged = staging.read_staging(spark, staging_folder, STAGED_SCHEMA)
+        seen = staged.groupBy("path", "batch", "channel").agg(F.count("*").alias("n"))
+        wrong = (expected.withColumn("expected", F.lit(True)).join(seen, ["path", "batch", "channel"], "full_outer")
+                 .filter("expected is null or n is null or n <> 1").select("batch").distinct())
+        redo = checkpointed(wrong.join(expected.select("batch", F.lit(True).alias("wanted")).distinct(), "batch", "left"))
+        todo, superfluous = redo.agg(F.count("*"), F.count_if(F.col("wanted").isNull())).first()
+        if superfluous:  # batches that no file belongs to any more; only a full write replaces them
+            staging.write_staging(staged_periodograms(files, conf, n_batches), staging_folder, n_batches, "recording_id")
+        elif todo:
+            listing = edf.normalize_listing(files).filter(edf.is_edf_path(F.col("path")))
+            listing = listing.withColumn("batch", staging.batch_of(recording_id(F.col("path")), n_batches)) \
+                .join(redo, "batch", "left_semi").drop("batch")
+            staging.write_batches(staged_periodograms(listing, conf, n_batches), staging_folder)
     return staging.read_staging(spark, staging_folder, STAGED_SCHEMA).select(
         "path", "batch", "channel", "recording_id", "log_power")
 

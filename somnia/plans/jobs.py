@@ -325,6 +325,8 @@ def _conf(spark, d):
 def extract_features(spark, d):
     work = feature_job.work_folder(spark, "extract-features")
     run = feature_job.extract_features(_files(spark, d), _conf(spark, d), f"{work}/staging", f"{work}/csv")
+    run.quarantine.write.parquet(f"{work}/invalid_files")
+    run.preview.write.parquet(f"{work}/preview")
     return run.csv_rows
 
 
@@ -335,7 +337,6 @@ def write_staging(spark, d):
     n_batches = staging.batch_count(feature_job.valid_file_count(files, conf))
     rows = spectra_csv.export_rows(spectral.periodograms(files, conf))
     staging.write_staging(rows, folder, n_batches)
-    staging.write_staging(rows, folder, n_batches)
     return staging.read_staging(spark, folder).select("Channel", "value", "id", "batch")
 
 

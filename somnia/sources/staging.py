@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILES_PER_BATCH = 50
+EXPORT_SCHEMA = "Channel string, value string, id string, batch int"
+"""Staged rows of the feature job; ``batch`` is the partition folder."""
 
 
 def batch_count(n_files: int, per_batch: int = FILES_PER_BATCH) -> int:
@@ -41,16 +43,12 @@ def write_batches(rows: DataFrame, folder: str) -> None:
      .partitionBy("batch").parquet(folder))
 
 
-def read_staging(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+def read_staging(spark: SparkSession, folder: str, schema: str = EXPORT_SCHEMA) -> DataFrame:
     """All batches as one table; ``batch`` comes from the folder names.
 
-    With a ``schema`` (including ``batch``) an empty or partly written dataset
-    still reads, as an empty or partial table.
+    An empty or partly written dataset reads as an empty or partial table.
     """
-    reader = spark.read.option("basePath", folder)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
+    return spark.read.option("basePath", folder).schema(schema).parquet(folder)
 
 
 def staging_exists(spark: SparkSession, folder: str) -> bool:

@@ -61,3 +61,15 @@ def test_path_matches_independent_newton(spark, data, parts):
 def test_c_grid():
     assert len(training.C_GRID) == 10
     assert training.C_GRID[0] == pytest.approx(1e-4) and training.C_GRID[-1] == pytest.approx(1e4)
+
+
+def test_fold_with_one_class_predicts_that_class(spark, data):
+    x, _, fold, copies = data
+    y = (fold == 0).astype(float)  # without fold 0 only negatives are left
+    rows = _rows(spark, x, y, fold, copies, 2)
+    res = {(r["fold"], r["c"]): r for r in training.fit_path(rows, [0, 1], [0.1, 1.0], {0: 1.0, 1: 1.0}, x.shape[1], 2)}
+    assert len(res) == 4
+    for c in (0.1, 1.0):
+        assert res[0, c]["coefficients"] == [0.0] * x.shape[1] and res[0, c]["intercept"] < 0 and res[0, c]["accuracy"] == 0
+        assert any(res[1, c]["coefficients"])
+    rows.unpersist()
