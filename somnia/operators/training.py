@@ -310,6 +310,56 @@ def training_rows(fold_rows: DataFrame) -> tuple[DataFrame, int, int]:
     return persisted, parts, p
 
 
+def principal_axes(rows: DataFrame, n_features: int) -> np.ndarray:
+    """Orthonormal directions, one per column, in which the training rows vary at all.
+
+    They come from the sum of ``x·xᵀ`` over all rows, one matrix per partition.
+    """
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n_features, n_features))
+        for batch in batches:
+            x = np.asarray(batch.column(0).flatten(), dtype=np.float64).reshape(-1, n_features)
+            total += x.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([TaskContext.get().partitionId()], pa.int32()),
+                                          pa.array([total.tobytes()], pa.binary())], names=["model", "part", "blob"])
+
+    schema = "model int, part int, blob binary"
+    sums = rows.select("scaled").mapInArrow(products, schema)
+    level = rows.rdd.getNumPartitions()
+    while level > 1:
+        level = math.ceil(level / TREE_FAN_IN)
+        sums = sums.withColumn("part", F.floor(F.col("part") / TREE_FAN_IN).cast("int")).groupBy("part").applyInArrow(_add, schema)
+    total = np.frombuffer(sums.first()["blob"], dtype=np.float64).reshape(n_features, n_features)
+    size, axes = np.linalg.eigh(total)
+    return axes[:, size > 1e-14 * max(size[-1], 1e-300)]
+
+
+def fit(fold_rows: DataFrame, folds: Sequence[int], cs: Sequence[float], class_w: dict[int, float]) -> list[dict]:
+    """``fit_path`` over ``fold_rows``, in the coordinates of their principal axes.
+
+    The penalty is the same in any rotated coordinates, and has no part in directions
+    in which no row varies. Spectra repeat many values, so fewer axes than features remain.
+    """
+    rows, parts, p = training_rows(fold_rows)
+    try:
+        axes = principal_axes(rows, p)
+
+        def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x = np.asarray(batch.column(0).flatten(), dtype=np.float64).reshape(-1, p) @ axes
+                lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * axes.shape[1], x.ravel())
+                yield pa.RecordBatch.from_arrays([lists, *batch.columns[1:]], names=batch.schema.names)
+
+        turned = rows.mapInArrow(turn, rows.schema).persist()
+        try:
+            results = fit_path(turned, folds, cs, class_w, axes.shape[1], parts)
+        finally:
+            turned.unpersist()
+    finally:
+        rows.unpersist()
+    return [r | {"coefficients": (axes @ np.array(r["coefficients"])).tolist()} for r in results]
+
+
 def path_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
     schema = T.StructType([
         T.StructField("fold", T.IntegerType()), T.StructField("c", T.DoubleType()),

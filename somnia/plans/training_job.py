@@ -34,11 +34,7 @@ def cross_validate(c: Cohort, scheme: str | None = None, n_folds: int = 10,
     """Fit every fold and C on the training split, then average each fold's best model."""
     weights = training.class_weight_map(scheme, training.label_counts(c.keys))
     folds = preparation.stratified_folds(preparation.train_keys(c.keys), n_folds)
-    rows, n_parts, p = training.training_rows(folds)
-    try:
-        results = training.fit_path(rows, list(range(n_folds)), cs, weights, p, n_parts)
-    finally:
-        rows.unpersist()
+    results = training.fit(folds, list(range(n_folds)), cs, weights)
     spark = c.keys.sparkSession
     path = training.path_frame(spark, results)
     model = training.average_best_models(path)
@@ -50,11 +46,7 @@ def fit_logistic(c: Cohort, c_value: float = 1.0) -> DataFrame:
     """One unweighted fit on every training row at a fixed C."""
     train = preparation.train_keys(c.keys).withColumn("fold", F.lit(0)) \
         .withColumnRenamed("copies", "fold_copies")
-    rows, n_parts, p = training.training_rows(train)
-    try:
-        res = training.fit_path(rows, [-1], [c_value], {0: 1.0, 1: 1.0}, p, n_parts)[0]
-    finally:
-        rows.unpersist()
+    res = training.fit(train, [-1], [c_value], {0: 1.0, 1: 1.0})[0]
     schema = "intercept double, coefficients array<double>"
     return c.keys.sparkSession.createDataFrame([(res["intercept"], res["coefficients"])], schema)
 

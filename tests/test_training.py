@@ -73,3 +73,14 @@ def test_fold_with_one_class_predicts_that_class(spark, data):
         assert res[0, c]["coefficients"] == [0.0] * x.shape[1] and res[0, c]["intercept"] < 0 and res[0, c]["accuracy"] == 0
         assert any(res[1, c]["coefficients"])
     rows.unpersist()
+
+
+def test_fit_in_principal_axes_equals_plain_fit(spark, data):
+    x, y, fold, copies = data
+    x = np.hstack([x, x[:, :3], np.zeros((len(x), 1))])  # repeated and constant features
+    rows = _rows(spark, x, y, fold, copies, 3)
+    for r in training.fit(rows, [0, 1, 2], [0.01, 1.0, 100.0], {0: 1.0, 1: 1.0}):
+        m = fold != r["fold"]
+        ref = _newton_direct(x[m], y[m], copies[m], r["c"])
+        assert np.allclose([r["intercept"], *r["coefficients"]], ref, atol=1e-6 * max(1.0, np.abs(ref).max()))
+    rows.unpersist()
