@@ -150,8 +150,12 @@ def labelled_keys(features: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``copies`` counts the subject's outcome rows with that label, i.e. how many
     times the joined row repeats. Features must be all finite.
     """
-    counts = (read_outcomes(outcomes).filter(F.col("label").isNotNull())
-              .groupBy("subject_id", "label").agg(F.count("*").alias("copies")))
+    return outcome_keys(features, outcomes).filter(F.col("label").isNotNull())
+
+
+def outcome_keys(features: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``labelled_keys`` together with the rows whose label is unknown."""
+    counts = read_outcomes(outcomes).groupBy("subject_id", "label").agg(F.count("*").alias("copies"))
     finite = features.filter(all_finite(F.col("features")))
     return finite.join(counts, "subject_id").select("recording_id", "subject_id", "label", "features", "copies")
 

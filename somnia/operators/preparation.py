@@ -8,7 +8,10 @@ a key may straddle the test boundary or several folds and is then split.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,35 +23,48 @@ SPLIT_SEED = 1738
 FOLD_SEED = "fold"
 
 
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weight, mean, squared deviations and range per feature position of one partition's rows."""
+    n = 0.0
+    for batch in batches:
+        w = batch.column("copies").to_numpy(zero_copy_only=False).astype(np.float64)
+        if not len(w):
+            continue
+        x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(len(w), -1)
+        mean_b = w @ x / w.sum()
+        m2_b, low_b, high_b = w @ (x - mean_b) ** 2, x.min(axis=0), x.max(axis=0)
+        if n == 0:
+            n, mean, m2, low, high = w.sum(), mean_b, m2_b, low_b, high_b
+            continue
+        both, d = n + w.sum(), mean_b - mean
+        mean, m2 = mean + d * (w.sum() / both), m2 + m2_b + d * d * (n * w.sum() / both)
+        n, low, high = both, np.minimum(low, low_b), np.maximum(high, high_b)
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(mean)), pa.int32()), pa.array(np.full(len(mean), n)), *map(pa.array, (mean, m2, low, high))],
+                                         names=["position", "w", "mean", "m2", "low", "high"])
+
+
 def scaler_statistics(keys: DataFrame) -> DataFrame:
     """Per feature position: mean, population standard deviation and row count.
 
-    Two passes (mean, then squared deviations from it) keep the deviation exact
-    to rounding; each pass is a partial aggregation emitting one row per
-    position and partition. A position whose values are all equal has that value
-    as its mean and the deviation 0, which rounding would miss.
+    One pass: every partition gives its mean and squared deviations per position, which
+    are then combined about the common mean. A position whose values are all equal has
+    that value as its mean and the deviation 0, which rounding would miss.
     """
-    exploded = keys.select(F.col("copies").cast("double").alias("w"),
-                           F.posexplode("features").alias("position", "x"))
-    means = (exploded.groupBy("position")
-             .agg(F.when(F.min("x") == F.max("x"), F.min("x"))
-                  .otherwise(F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"),
-                  F.sum("w").cast("bigint").alias("n")))
-    mean_arr = _position_array(means, "mean")
-    dev = keys.select(F.col("copies").cast("double").alias("w"),
-                      F.posexplode(F.zip_with("features", mean_arr, lambda x, m: x - m)).alias("position", "d"))
-    var = dev.groupBy("position").agg((F.sum(F.col("w") * F.col("d") * F.col("d")) / F.sum("w")).alias("var"))
-    return (means.join(var, "position")
-            .select(F.col("position").cast("int"), "mean", F.sqrt("var").alias("std"), "n"))
-
-
-def _position_array(stats: DataFrame, column: str) -> Column:
-    """Collect a per-position statistic (one value per feature) as an array literal."""
-    rows = stats.select("position", column).collect()
-    values = [None] * len(rows)
-    for r in rows:
-        values[r["position"]] = float(r[column])
-    return F.lit(values).cast("array<double>")
+    parts = keys.select("copies", "features").mapInArrow(
+        _moments, "position int, w double, mean double, m2 double, low double, high double")
+    found = parts.groupBy("position").agg(
+        F.array_sort(F.collect_list(F.struct("w", "mean", "m2"))).alias("parts"), F.sum("w").alias("w"),
+        F.min("low").alias("low"), F.max("high").alias("high"))
+
+    def total(term) -> Column:
+        return F.aggregate("parts", F.lit(0.0), lambda acc, p: acc + term(p))
+
+    constant = F.col("low") == F.col("high")
+    found = found.withColumn("mean", F.when(constant, F.col("low")).otherwise(total(lambda p: p["w"] * p["mean"]) / F.col("w")))
+    var = total(lambda p: p["m2"] + p["w"] * (p["mean"] - F.col("mean")) * (p["mean"] - F.col("mean"))) / F.col("w")
+    return found.select("position", "mean", F.when(constant, F.lit(0.0)).otherwise(F.sqrt(var)).alias("std"),
+                        F.col("w").cast("bigint").alias("n"))
 
 
 def standardizer(keys: DataFrame) -> tuple[Column, DataFrame]:
@@ -58,11 +74,15 @@ def standardizer(keys: DataFrame) -> tuple[Column, DataFrame]:
     inlined as literals; the data itself never leaves the executors.
     """
     stats = scaler_statistics(keys).cache()
-    mean = _position_array(stats, "mean")
-    std = _position_array(stats, "std")
-    scaled = F.zip_with(F.zip_with("features", mean, lambda x, m: x - m), std,
-                        lambda d, s: F.when(s == 0.0, F.lit(0.0)).otherwise(d / s))
-    return scaled, stats
+    rows = stats.orderBy("position").collect()
+    return scaling(F.col("features"), [r["mean"] for r in rows], [r["std"] for r in rows]), stats
+
+
+def scaling(features: Column, means: Sequence[float], deviations: Sequence[float]) -> Column:
+    """``(features − means) / deviations`` per position, 0 where the deviation is 0."""
+    mean, std = (F.lit([float(v) for v in values]).cast("array<double>") for values in (means, deviations))
+    return F.zip_with(F.zip_with(features, mean, lambda x, m: x - m), std,
+                      lambda d, s: F.when(s == 0.0, F.lit(0.0)).otherwise(d / s))
 
 
 def standardize(keys: DataFrame) -> DataFrame:
@@ -75,17 +95,22 @@ def with_split(keys: DataFrame, fraction: float = TEST_FRACTION, seed: int = SPL
     """Split keys into ``test_copies`` and ``train_copies``.
 
     Rows are ordered by ``md5('<seed>:' || recording_id)``, then label; the first
-    ``ceil(fraction·n)`` rows (copies counted) are test rows. Unstratified.
+    ``ceil(fraction·n)`` rows (copies counted) are test rows. Unstratified. Only the
+    order keys are ranked, to find the last test row; the features stay where they are.
     """
     n = keys.agg(F.sum("copies")).first()[0] or 0
     n_test = math.ceil(fraction * n)
     key = split_order_key(F.col("recording_id"), seed)
-    ranked = rows_before(keys.withColumn("_key", key), F.col("copies"),
-                         [F.col("_key"), F.col("label")], hex_bucket(F.col("_key")))
-    test = F.greatest(F.lit(0), F.least(F.col("copies"), F.lit(n_test) - F.col("rows_before")))
-    return (ranked.withColumn("test_copies", test.cast("bigint"))
-            .withColumn("train_copies", (F.col("copies") - F.col("test_copies")).cast("bigint"))
-            .drop("_key", "rows_before"))
+    narrow = keys.select(key.alias("key"), "label", "copies")
+    ranked = rows_before(narrow, F.col("copies"), [F.col("key"), F.col("label")], hex_bucket(F.col("key")))
+    last = ranked.filter((F.col("rows_before") < n_test) & (F.col("rows_before") + F.col("copies") >= n_test)).first()
+    test = F.lit(0)
+    if last:
+        earlier = (key < last["key"]) | ((key == last["key"]) & (F.col("label") < last["label"]))
+        is_last = (key == last["key"]) & (F.col("label") == last["label"])
+        test = F.when(earlier, F.col("copies")).when(is_last, F.lit(n_test - last["rows_before"])).otherwise(test)
+    return (keys.withColumn("test_copies", test.cast("bigint"))
+            .withColumn("train_copies", (F.col("copies") - F.col("test_copies")).cast("bigint")))
 
 
 def split_rows(split_keys: DataFrame) -> DataFrame:

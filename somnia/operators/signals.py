@@ -9,7 +9,11 @@ the same channel with a window partitioned by channel) and ``flat_channels``
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +42,7 @@ def _selection_structs(chosen: list[ChannelSetting]) -> Column:
             F.get(F.col("physical_maxs"), i).alias("physical_max"),
             F.get(F.col("digital_mins"), i).alias("digital_min"),
             F.get(F.col("digital_maxs"), i).alias("digital_max"),
+            edf.native_rate(F.get(F.col("samples_per_record"), i), F.col("record_seconds")).alias("native_rate"),
         ))
     return F.array(*parts)
 
@@ -56,6 +61,28 @@ def valid_files_with_selection(files: DataFrame, settings: DataFrame | list[Chan
             .withColumn("content", F.when(F.col("valid"), F.col("content"))))
 
 
+def selected_contents(files: DataFrame, settings: DataFrame | list[ChannelSetting]) -> DataFrame:
+    """What ``selected_series`` needs to decode the selected signals of each file."""
+    return valid_files_with_selection(files, settings).select(
+        "path", "content", "n_signals", "n_records", "samples_per_record", "selection")
+
+
+def selected_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict, np.ndarray]]:
+    """Path, selection entry and whole int16 series of every selected signal of the valid files."""
+    for batch in batches:
+        contents = batch.column("content")
+        columns = [batch.column(c).to_pylist() for c in ("path", "n_signals", "n_records", "samples_per_record", "selection")]
+        for r, (path, n_signals, n_records, spr, selection) in enumerate(zip(*columns)):
+            for s in selection or []:
+                yield path, s, edf.decode_channel(contents[r].as_buffer(), n_signals, n_records, spr, s["channel_idx"])
+
+
+def calibrated(raw: np.ndarray, s: dict) -> np.ndarray:
+    """``calibration_expr`` for a whole series, with the bounds of a selection entry."""
+    low, high = float(s["digital_min"]), float(s["digital_max"])
+    return (raw.astype(np.float64) - low) / (high - low) * (s["physical_max"] - s["physical_min"]) + s["physical_min"]
+
+
 def select_channels(files: DataFrame, settings: DataFrame | list[ChannelSetting]) -> DataFrame:
     """The first signal with each selected label in every valid file, with window and hop."""
     sel = valid_files_with_selection(edf.header_listing(files), settings)
@@ -178,3 +205,59 @@ def taper_expr(window: Column, ratio: float) -> Column:
                 .when(u < 1 - ratio / 2, F.lit(1.0))
                 .otherwise(0.5 * (1 + F.cos(F.lit(k) * (u - 1 + ratio / 2)))))
     return F.transform(seq, w)
+
+
+def _time_averages(x: np.ndarray, ratio: Fraction) -> np.ndarray:
+    """Averages of ``x`` over consecutive spans of ``ratio`` samples that lie wholly within it.
+
+    In units of ``1/b`` sample, span i is ``[i·a, (i+1)·a)`` and sample j is ``[j·b, (j+1)·b)``. Deviations
+    from the span's first sample are averaged, so a constant stays exactly the same.
+    """
+    a, b = ratio.numerator, ratio.denominator
+    begin = np.arange(len(x) * b // a, dtype=np.int64) * a
+    first = begin // b
+    total = np.zeros(len(begin))
+    for j in range(-(-a // b) + 1):
+        at = first + j
+        overlap = np.minimum((at + 1) * b, begin + a) - np.maximum(at * b, begin)
+        total += np.maximum(overlap, 0) * (x[np.minimum(at, len(x) - 1)] - x[first])
+    return x[first] + total / a
+
+
+def downsample_signals(files: DataFrame, settings: DataFrame | list[ChannelSetting],
+                       chunk: int = edf.CHUNK_SAMPLES) -> DataFrame:
+    """Calibrated signals, those recorded faster than their listed rate averaged down to it.
+
+    Each file is decoded in one task, signal by signal, and returned in chunks of ``chunk`` samples.
+    Signals that are not listed, or not faster, keep their samples and their own rate.
+    """
+    conf = settings if isinstance(settings, list) else load_channel_settings(settings)
+    listed = {s.channel: s.nominal_rate for s in conf if s.nominal_rate and s.nominal_rate > 0}
+    bounds = ("physical_mins", "physical_maxs", "digital_mins", "digital_maxs")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = batch.column("content")
+            for r, row in enumerate(batch.drop_columns(["content"]).to_pylist()):
+                if not contents[r].is_valid:
+                    continue
+                for i, (label, spr, *ends) in enumerate(zip(row["labels"], row["samples_per_record"], *[row[b] for b in bounds])):
+                    if None in ends or ends[2] == ends[3]:
+                        continue
+                    x = edf.decode_channel(contents[r].as_buffer(), row["n_signals"], row["n_records"], row["samples_per_record"], i)
+                    x = calibrated(x, dict(zip(("physical_min", "physical_max", "digital_min", "digital_max"), ends)))
+                    seconds = row["record_seconds"]
+                    rate = spr / seconds if seconds is not None and seconds > 0 else None
+                    target = listed.get(label)
+                    if rate is not None and target and rate > target:
+                        x, rate = _time_averages(x, spr / (Fraction(repr(seconds)) * target)), float(target)
+                    for start in range(0, len(x), chunk):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([row["path"]]), pa.array([i], pa.int32()), pa.array([label]), pa.array([rate], pa.float64()),
+                             pa.array([start]), pa.array([len(x)]), pa.array([x[start:start + chunk]], pa.list_(pa.float64()))],
+                            names=["path", "channel_idx", "channel", "rate", "start_idx", "n_samples", "samples"])
+
+    src = edf.decodable_files(files).select("path", "content", "n_signals", "n_records", "record_seconds",
+                                            "samples_per_record", "labels", *bounds)
+    return src.mapInArrow(run, "path string, channel_idx int, channel string, rate double, start_idx bigint, "
+                               "n_samples bigint, samples array<double>")

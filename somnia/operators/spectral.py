@@ -49,34 +49,10 @@ def _periodogram_batches(batches: Iterator[pa.RecordBatch], ratio: float,
                          resolution: int) -> Iterator[pa.RecordBatch]:
     out_schema = pa.schema([("path", pa.string()), ("channel", pa.string()),
                             ("log_power", pa.list_(pa.float64()))])
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        n_sig = batch.column("n_signals").to_pylist()
-        n_rec = batch.column("n_records").to_pylist()
-        sprs = batch.column("samples_per_record").to_pylist()
-        selections = batch.column("selection").to_pylist()
-        out_path, out_channel, out_values = [], [], []
-        for r, path in enumerate(paths):
-            if selections[r] is None or not contents[r].is_valid:
-                continue
-            content = contents[r].as_buffer()
-            for s in selections[r]:
-                raw = edf.decode_channel(content, n_sig[r], n_rec[r], sprs[r], s["channel_idx"])
-                dmin, dmax = float(s["digital_min"]), float(s["digital_max"])
-                pmin, pmax = s["physical_min"], s["physical_max"]
-                x = (raw.astype(np.float64) - dmin) / (dmax - dmin) * (pmax - pmin) + pmin
-                out_path.append(path)
-                out_channel.append(s["channel"])
-                out_values.append(sm.channel_log_spectrum(x, s["window"], s["hop"], ratio, resolution))
-        if out_path:
-            flat = np.concatenate(out_values)
-            offsets = np.arange(0, len(flat) + 1, resolution, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(out_path, pa.string()),
-                pa.array(out_channel, pa.string()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float64())),
-            ], schema=out_schema)
+    for path, s, raw in signals.selected_series(batches):
+        values = sm.channel_log_spectrum(signals.calibrated(raw, s), s["window"], s["hop"], ratio, resolution)
+        yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([s["channel"]]), pa.array([values], pa.list_(pa.float64()))],
+                                         schema=out_schema)
 
 
 def periodograms(files: DataFrame, settings: DataFrame | list[ChannelSetting],
@@ -89,9 +65,8 @@ def periodograms(files: DataFrame, settings: DataFrame | list[ChannelSetting],
     conf = _settings(settings)
     for s in selected_channels(conf):
         sm.check_spectral_params(s.window, s.hop, ratio, resolution)
-    sel = signals.valid_files_with_selection(files, conf)
-    src = sel.select("path", "content", "n_signals", "n_records", "samples_per_record", "selection")
-    out = src.mapInArrow(lambda it: _periodogram_batches(it, ratio, resolution), PERIODOGRAM_SCHEMA)
+    out = signals.selected_contents(files, conf).mapInArrow(
+        lambda it: _periodogram_batches(it, ratio, resolution), PERIODOGRAM_SCHEMA)
     return out.select("path", recording_id(F.col("path")).alias("recording_id"), "channel", "log_power")
 
 

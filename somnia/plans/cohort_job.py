@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnia.operators import cohort, preparation
 from somnia.plans.materialize import checkpointed
+from somnia.sources import spectra_csv
+from somnia.sources.outcomes import read_outcomes_csv
 
 COHORT_COLUMNS = ["recording_id", "subject_id", "label", "features", "scaled", "split"]
 
@@ -30,10 +32,12 @@ class Cohort:
 
 def cohort_from_features(features: DataFrame, outcomes: DataFrame) -> Cohort:
     """Join features (with ``subject_id``) to outcomes, drop unknown labels, scale and split."""
-    keys = checkpointed(cohort.labelled_keys(features, outcomes))
+    joined = checkpointed(cohort.outcome_keys(features, outcomes))
+    keys = joined.filter(F.col("label").isNotNull())
+    unlabelled = joined.filter(F.col("label").isNull()).select("subject_id").distinct()
     scaled, stats = preparation.standardizer(keys)
     split = checkpointed(preparation.with_split(keys.withColumn("scaled", scaled)))
-    return Cohort(split, cohort.unlabelled_subjects(features, outcomes), stats)
+    return Cohort(split, unlabelled, stats)
 
 
 def build_cohort(export: DataFrame, outcomes: DataFrame) -> Cohort:
@@ -47,6 +51,12 @@ def build_cohort(export: DataFrame, outcomes: DataFrame) -> Cohort:
     return cohort_from_features(cohort.recording_features(export), outcomes)
 
 
+def cohort_from_csv_files(spark: SparkSession, spectra_folder: str, outcome_file: str) -> Cohort:
+    """``build_cohort`` from the files themselves: every ``.csv`` of a folder of exported
+    spectra (other files are ignored) and the wide outcome CSV."""
+    return build_cohort(spectra_csv.read_export_lines(spark, spectra_folder), read_outcomes_csv(spark, outcome_file))
+
+
 def select_split(c: Cohort, name: str) -> DataFrame:
     """Rows of one split by name (case-insensitive); other names are an error."""
     low = preparation.check_split_name(name)

@@ -67,7 +67,7 @@ def extract_features(files: DataFrame, settings: DataFrame | list[ChannelSetting
     staged = staging.read_staging(spark, staging_folder)
     n_rows = staged.count()
     spectra_csv.write_periodogram_csv(staged, csv_folder)
-    csv_rows = spark.read.schema(spectra_csv.CSV_SCHEMA).option("header", True).csv(csv_folder)
+    csv_rows = spark.read.schema(spectra_csv.CSV_SCHEMA).options(**spectra_csv.CSV_OPTIONS).csv(csv_folder)
     preview = staged.orderBy("id", "Channel", "value").limit(20)
     return FeatureRun(bad, staged, n_rows, csv_rows, preview)
 

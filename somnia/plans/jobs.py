@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnia.operators import checks, cohort, metrics, preparation, signals, spectral, training
+from somnia.operators import bands, checks, cohort, metrics, preparation, signals, spectral, training
 from somnia.plans import cohort_job, feature_job, materialize, training_job
 from somnia.sources import edf, outcomes, spectra_csv, staging
 from somnia.sources.settings import load_channel_settings
@@ -48,6 +48,14 @@ def _stand_in_scored(spark, d) -> DataFrame:
     return metrics.score(_cohort(spark, d).rows, F.get(F.col("scaled"), 600))
 
 
+def _write_reports(spark, job: str, **tables: DataFrame) -> str:
+    """Write a job's further results as Parquet, a folder each, and return the folder that holds them."""
+    work = feature_job.work_folder(spark, job)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{work}/{name}")
+    return work
+
+
 # ---------------------------------------------------------------- cohort side
 
 def read_periodogram_csv(spark, d):
@@ -115,7 +123,18 @@ def superseded_lines(spark, d):
 
 
 def build_cohort(spark, d):
-    return _cohort(spark, d).rows
+    c = _cohort(spark, d)
+    _write_reports(spark, "cohort", unknown_outcome=c.unlabelled)
+    return c.rows
+
+
+def cross_validate_by_subject(spark, d):
+    keys = cohort.labelled_keys(cohort.recording_features(_export(spark, d)), _outcomes(spark, d))
+    scored = materialize.checkpointed(training_job.cross_validate_by_subject(keys))
+    known = scored.filter(F.col("probability").isNotNull()).withColumn("split", F.lit("held out")) \
+        .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    _write_reports(spark, "by-subject", accuracy=metrics.accuracy(known), roc_auc=metrics.roc_auc(known))
+    return scored
 
 
 def standardize(spark, d):
@@ -208,29 +227,53 @@ def predict(spark, d):
     return training_job.predict(c, training_job.cross_validate(c))
 
 
+def _classify(spark, c: cohort_job.Cohort, scheme: str | None = None, n_folds: int = 10) -> DataFrame:
+    """Train, write the test rows' confusion table, and summarise both splits."""
+    model = training_job.cross_validate(c, scheme, n_folds)
+    report = training_job.evaluation_report(c, model)
+    _write_reports(spark, "classification", test_confusion=report.confusion, test_roc=report.roc, test_auc=report.auc)
+    return training_job.classification_summary(c, model)
+
+
 def classify_cohort(spark, d):
-    c = _cohort(spark, d)
-    return training_job.classification_summary(c, training_job.cross_validate(c))
+    return _classify(spark, _cohort(spark, d))
 
 
 def classify_cohort_balanced(spark, d):
-    c = _cohort(spark, d)
-    return training_job.classification_summary(c, training_job.cross_validate(c, "balanced"))
+    return _classify(spark, _cohort(spark, d), "balanced")
 
 
 def classify_cohort_favor_cvd(spark, d):
-    c = _cohort(spark, d)
-    return training_job.classification_summary(c, training_job.cross_validate(c, "favor_CVD"))
+    return _classify(spark, _cohort(spark, d), "favor_CVD")
 
 
 def classify_cohort_100_folds(spark, d):
-    c = _cohort(spark, d)
-    return training_job.classification_summary(c, training_job.cross_validate(c, None, 100))
+    return _classify(spark, _cohort(spark, d), None, 100)
 
 
 def evaluation_report(spark, d):
     c = _cohort(spark, d)
-    return training_job.evaluation_report(c, training_job.cross_validate(c), "test").confusion
+    report = training_job.evaluation_report(c, training_job.cross_validate(c), "test")
+    _write_reports(spark, "evaluation", roc=report.roc, auc=report.auc)
+    return report.confusion
+
+
+def compare_class_weights(spark, d):
+    found = training_job.compare_class_weights(_cohort(spark, d))
+    _write_reports(spark, "class-weights", models=found.models, confusion_rates=found.rates, roc=found.roc)
+    return found.summary
+
+
+def model_weights_by_frequency(spark, d):
+    return training_job.weights_by_frequency(training_job.cross_validate(_cohort(spark, d)).model, _conf(spark, d))
+
+
+def diagnose_recordings(spark, d):
+    c = _cohort(spark, d)
+    files, conf = _files(spark, d), _conf(spark, d)
+    work = _write_reports(spark, "diagnosis", model=training_job.model_table(c, training_job.cross_validate(c)),
+                          invalid_files=feature_job.quarantine(files, conf))
+    return training_job.diagnose(spectral.periodograms(files, conf), spark.read.parquet(f"{work}/model"))
 
 
 # ------------------------------------------------------------------ EDF side
@@ -315,6 +358,17 @@ def flat_channels(spark, d):
     return signals.flat_channels(_files(spark, d), _settings(spark, d))
 
 
+def downsample_signals(spark, d):
+    return signals.downsample_signals(_files(spark, d), _settings(spark, d))
+
+
+def periodograms_by_band(spark, d):
+    return bands.periodograms_by_band(_files(spark, d), _settings(spark, d))
+
+
+def band_power_by_epoch(spark, d):
+    return bands.band_power_by_epoch(_files(spark, d), _settings(spark, d))
+
 
 # ------------------------------------------------------------ feature job side
 
@@ -353,7 +407,7 @@ def write_periodogram_csv(spark, d):
     folder = feature_job.work_folder(spark, "csv") + "/csv"
     rows = spectra_csv.export_rows(spectral.periodograms(_files(spark, d), _conf(spark, d)))
     spectra_csv.write_periodogram_csv(rows, folder)
-    return spark.read.schema(spectra_csv.CSV_SCHEMA).option("header", True).csv(folder)
+    return spark.read.schema(spectra_csv.CSV_SCHEMA).options(**spectra_csv.CSV_OPTIONS).csv(folder)
 
 
 def count_rows(spark, d):
@@ -384,13 +438,19 @@ def upsert_periodograms(spark, d):
     return feature_job.merge_periodograms(table_, late)
 
 
+def _cohort_from_files(spark, d) -> cohort_job.Cohort:
+    files, conf = _files(spark, d), _conf(spark, d)
+    c = feature_job.cohort_from_recordings(files, conf, _outcomes(spark, d))
+    _write_reports(spark, "recordings", invalid_files=feature_job.quarantine(files, conf), unknown_outcome=c.unlabelled)
+    return c
+
+
 def cohort_from_recordings(spark, d):
-    return feature_job.cohort_from_recordings(_files(spark, d), _conf(spark, d), _outcomes(spark, d)).rows
+    return _cohort_from_files(spark, d).rows
 
 
 def end_to_end_classification(spark, d):
-    c = feature_job.cohort_from_recordings(_files(spark, d), _conf(spark, d), _outcomes(spark, d))
-    return training_job.classification_summary(c, training_job.cross_validate(c))
+    return _classify(spark, _cohort_from_files(spark, d))
 
 
 def export_feature_matrix(spark, d):
@@ -418,3 +478,15 @@ def missing_channel_report(spark, d):
 
 def duplicate_edf_files(spark, d):
     return checks.duplicate_edf_files(_files(spark, d))
+
+
+def recording_duration_report(spark, d):
+    return checks.recording_duration_report(_files(spark, d))
+
+
+def signal_quality_report(spark, d):
+    return checks.signal_quality_report(_files(spark, d), _settings(spark, d))
+
+
+def subject_inventory(spark, d):
+    return checks.subject_inventory(_files(spark, d), _export(spark, d), _outcomes(spark, d))

@@ -28,9 +28,8 @@ def read_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def read_outcomes_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the id and label columns of a wide outcome CSV with a header row."""
-    raw = spark.read.option("header", True).csv(path)
-    return raw.select(F.col("nsrrid").try_cast("bigint").alias("subject_id"),
-                      F.col("any_cvd").try_cast("int").alias("label"))
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    return raw.select(F.col("nsrrid").try_cast("bigint").alias("nsrrid"), F.col("any_cvd").try_cast("int").alias("any_cvd"))
 
 
 def outcome_conflicts(outcomes: DataFrame) -> DataFrame:

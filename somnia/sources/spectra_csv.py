@@ -7,14 +7,11 @@ cast, which round-trips exactly and spells ``Infinity``, ``-Infinity``, ``NaN``.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from somnia.functions.columns import format_vector, parse_vector
+from somnia.functions.columns import format_vector
 
 CSV_SCHEMA = T.StructType([
     T.StructField("Channel", T.StringType()),
@@ -23,6 +20,10 @@ CSV_SCHEMA = T.StructType([
 ])
 
 
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+"""Options for reading and writing with which ids keep their blanks and quotes."""
+
+
 def export_rows(periodograms: DataFrame) -> DataFrame:
     """Periodogram rows as the hand-off's ``Channel, value, id``."""
     return periodograms.select(F.col("channel").alias("Channel"),
@@ -39,32 +40,21 @@ def write_periodogram_csv(rows: DataFrame, folder: str, single_file: bool = True
     out = rows.select("Channel", "value", "id")
     if single_file:
         out = out.repartition(1)
-    out.write.mode("overwrite").option("header", True).option("quoteAll", False).csv(folder)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
 
 
-def read_periodogram_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every part file of a periodogram CSV folder by position, parsing each vector.
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the CSV files in a folder, columns by position, as text with its place in the export.
 
     ``part_file`` is the file name; ``line_no`` increases with the line's position
     in its file (ids follow the file splits in order), which is all the
     last-line-wins rule needs.
     """
-    raw = (spark.read.schema(CSV_SCHEMA).option("header", True).option("enforceSchema", True)
-           .option("mode", "PERMISSIVE").csv(folder))
-    return raw.select(F.col("id").alias("recording_id"), F.col("Channel").alias("channel"),
-                      parse_vector(F.col("value")).alias("log_power"),
-                      F.col("_metadata.file_name").alias("part_file"),
+    raw = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS, enforceSchema=True, pathGlobFilter="*.csv").csv(folder)
+    return raw.select("Channel", "value", "id", F.col("_metadata.file_name").alias("part_file"),
                       F.monotonically_increasing_id().alias("line_no"))
 
 
-def single_csv_file(folder: str) -> str:
-    """Path of the one data file in a CSV output folder."""
-    parts = [f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".csv")]
-    if len(parts) != 1:
-        raise ValueError(f"{folder} holds {len(parts)} CSV data files, expected exactly one")
-    return os.path.join(folder, parts[0])
-
-
 def write_feature_matrix_csv(rows: DataFrame, folder: str, n_features: int) -> None:
     """Write ``nsrrid, any_cvd, x0 … x{n-1}`` as one CSV file with a header."""
     cols = [F.col("subject_id").alias("nsrrid"), F.col("label").alias("any_cvd")]
@@ -78,8 +68,3 @@ def read_feature_matrix_csv(spark: SparkSession, folder: str, n_features: int) -
     fields += [T.StructField(f"x{i}", T.DoubleType()) for i in range(n_features)]
     raw = spark.read.schema(T.StructType(fields)).option("header", True).csv(folder)
     return raw.select("nsrrid", "any_cvd", F.array(*[F.col(f"x{i}") for i in range(n_features)]).alias("features"))
-
-
-def value_vectors(rows: DataFrame, columns: Sequence[str] = ("Channel", "id")) -> DataFrame:
-    """Parse ``value`` back to doubles for comparisons."""
-    return rows.select(*columns, parse_vector(F.col("value")).alias("log_power"))

@@ -3,7 +3,7 @@
 Lines are grouped by recording id into bounded state (the current line of
 each feature channel, last line read wins) with ``applyInPandasWithState``.
 Whenever a recording's current lines change, its score is re-emitted with the
-position of the newest line as a version; when its lines stop forming a usable
+next version number, whatever the order in which its lines arrive; when its lines stop forming a usable
 vector, a row with a null score withdraws it. The sink is append-only Parquet
 with a checkpoint, so restarts neither lose nor repeat rows, and the current
 score of a recording is its highest version.
@@ -31,15 +31,14 @@ EXPORT_SCHEMA = T.StructType([
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("recording_id", T.StringType()),
-    T.StructField("part_file", T.StringType()),
-    T.StructField("line_no", T.LongType()),
+    T.StructField("version", T.LongType()),
     T.StructField("probability", T.DoubleType()),
     T.StructField("prediction", T.IntegerType()),
 ])
 
 
 def _state_schema(channels: Sequence[str]) -> T.StructType:
-    fields = []
+    fields = [T.StructField("version", T.LongType())]
     for i in range(len(channels)):
         fields += [T.StructField(f"pf{i}", T.StringType()), T.StructField(f"ln{i}", T.LongType()),
                    T.StructField(f"v{i}", T.StringType())]
@@ -65,8 +64,8 @@ def _scorer(channels: Sequence[str], resolution: int, intercept: float, beta: np
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rid = key[0]
-        cur = list(state.get) if state.exists else [None] * (3 * len(channels))
-        changed, newest = False, None
+        version, *cur = state.get if state.exists else [0] + [None] * (3 * len(channels))
+        changed = False
         for pdf in batches:
             for ch, value, pf, ln in zip(pdf["Channel"], pdf["value"], pdf["part_file"], pdf["line_no"]):
                 i = index[ch]
@@ -74,10 +73,9 @@ def _scorer(channels: Sequence[str], resolution: int, intercept: float, beta: np
                 if old[0] is None or (pf, ln) > old:
                     cur[3 * i:3 * i + 3] = [pf, int(ln), value]
                     changed = True
-                    newest = max(newest, (pf, int(ln))) if newest else (pf, int(ln))
         if not changed:
             return
-        state.update(tuple(cur))
+        state.update((version + 1, *cur))
         parts = [_parse(cur[3 * i + 2], resolution) for i in range(len(channels))]
         if all(p is not None for p in parts):
             x = np.concatenate(parts)
@@ -85,7 +83,7 @@ def _scorer(channels: Sequence[str], resolution: int, intercept: float, beta: np
             prob, pred = 1.0 / (1.0 + np.exp(-z)), int(z > 0)
         else:
             prob, pred = None, None
-        yield pd.DataFrame({"recording_id": [rid], "part_file": [newest[0]], "line_no": [newest[1]],
+        yield pd.DataFrame({"recording_id": [rid], "version": [version + 1],
                             "probability": [prob], "prediction": [pred]})
     return fn
 
@@ -111,7 +109,7 @@ def current_scores(spark: SparkSession, output_folder: str) -> DataFrame:
     """Each recording's latest score; recordings whose latest lines are unusable are left out."""
     rows = spark.read.schema(OUTPUT_SCHEMA).parquet(output_folder)
     cur = (rows.groupBy("recording_id")
-           .agg(F.max_by(F.struct("probability", "prediction"), F.struct("part_file", "line_no")).alias("s")))
+           .agg(F.max_by(F.struct("probability", "prediction"), F.col("version")).alias("s")))
     return (cur.filter(F.col("s.probability").isNotNull())
             .select("recording_id", F.col("s.probability").alias("probability"),
                     F.col("s.prediction").alias("prediction")))
