@@ -144,15 +144,17 @@ def stratified_folds(keys: DataFrame, n_folds: int) -> DataFrame:
     Within each label, copies are ranked by ``md5('fold:' || recording_id)`` and
     dealt round-robin, so fold sizes per label differ by at most one. Output:
     one row per key and fold it reaches, with ``fold_copies`` copies in it.
+    Only ids and labels are ranked; the features join the outcome.
     """
     key = F.md5(F.concat(F.lit(f"{FOLD_SEED}:"), F.col("recording_id")))
-    ranked = rows_before(keys.withColumn("_key", key), F.col("copies"), [F.col("_key")],
+    narrow = keys.select("recording_id", "label", "copies", key.alias("_key"))
+    ranked = rows_before(narrow, F.col("copies"), [F.col("_key")],
                          hex_bucket(F.col("_key")), partition=["label"])
     c = F.col("copies")
     first_copies = F.sequence(F.lit(0), (F.least(c, F.lit(n_folds)) - 1).cast("bigint"))
     deal = F.transform(first_copies, lambda j: F.struct(
         ((F.col("rows_before") + j) % n_folds).cast("int").alias("fold"),
         (F.lit(1) + F.floor((c - 1 - j) / n_folds)).cast("bigint").alias("fold_copies")))
-    return (ranked.withColumn("_d", F.explode(deal))
-            .select(*[x for x in keys.columns if x != "copies"],
-                    F.col("_d.fold").alias("fold"), F.col("_d.fold_copies").alias("fold_copies")))
+    dealt = ranked.select("recording_id", "label", F.explode(deal).alias("_d")).select("recording_id", "label", "_d.*")
+    return keys.join(dealt, ["recording_id", "label"]) \
+        .select(*[x for x in keys.columns if x != "copies"], "fold", "fold_copies")

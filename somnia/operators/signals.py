@@ -1,20 +1,17 @@
 """Channel selection, nominal rates, calibration and framing.
 
 All of these are row-local expressions over the file listing or the decoded
-chunks, except ``frame_signals`` (which fetches the head of the next chunk of
-the same channel with a window partitioned by channel) and ``flat_channels``
-(one small aggregation per channel).
+chunks, except ``flat_channels`` (one small aggregation per channel).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnia.functions.columns import recording_id
@@ -62,9 +59,9 @@ def valid_files_with_selection(files: DataFrame, settings: DataFrame | list[Chan
 
 
 def selected_contents(files: DataFrame, settings: DataFrame | list[ChannelSetting]) -> DataFrame:
-    """What ``selected_series`` needs to decode the selected signals of each file."""
+    """What ``selected_series`` needs to decode the selected signals of each file, and the ``reason`` against others."""
     return valid_files_with_selection(files, settings).select(
-        "path", "content", "n_signals", "n_records", "samples_per_record", "selection")
+        "path", "modification_time", "reason", "content", "n_signals", "n_records", "samples_per_record", "selection")
 
 
 def selected_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict, np.ndarray]]:
@@ -129,17 +126,18 @@ def calibrate(chunks: DataFrame) -> DataFrame:
                     calibration_expr(F.col("samples"), *b).alias("samples")))
 
 
-def calibrated_selection(files: DataFrame, settings: DataFrame | list[ChannelSetting]) -> DataFrame:
+def calibrated_selection(files: DataFrame, settings: DataFrame | list[ChannelSetting],
+                         chunk: int = edf.CHUNK_SAMPLES, tail: int = 0) -> DataFrame:
     """Calibrated chunks of the selected signals of valid files, with window and hop.
 
     Only the selected signals are decoded. Window and hop come from the settings
-    by label, as literals, so no join is needed.
+    by label, as literals, so no join is needed. ``tail`` is as in ``signal_chunks``.
     """
     conf = settings if isinstance(settings, list) else load_channel_settings(settings)
     chosen = selected_channels(conf)
     sel = valid_files_with_selection(files, conf)
     decode = sel.withColumn("decode_idx", F.transform("selection", lambda s: s["channel_idx"]))
-    cal = calibrate(edf.signal_chunks(decode))
+    cal = calibrate(edf.signal_chunks(decode, chunk, tail))
     windows = F.create_map(*[x for s in chosen for x in (F.lit(s.channel), F.lit(s.window))])
     hops = F.create_map(*[x for s in chosen for x in (F.lit(s.channel), F.lit(s.hop))])
     return (cal.withColumn("recording_id", recording_id(F.col("path")))
@@ -153,27 +151,21 @@ def frame_count_expr(n: Column, d: Column, h: Column) -> Column:
     return F.when(n > 0, k).otherwise(F.lit(0))
 
 
-def frame_signals(calibrated: DataFrame, chunk: int = edf.CHUNK_SAMPLES, max_window: int = 250) -> DataFrame:
+def frame_signals(calibrated: DataFrame, chunk: int = edf.CHUNK_SAMPLES) -> DataFrame:
     """Zero-padded frames ``x[k·h : k·h+d]`` of each channel, one row per frame.
 
-    Input rows are chunks (``calibrated_selection``) with ``window`` and ``hop``.
-    A frame belongs to the chunk where it starts; the first ``d−1`` samples of
-    the following chunks (as many as ``max_window`` needs at this ``chunk``
-    size) complete frames that run past the chunk end.
+    Input rows are chunks of ``chunk`` samples (``calibrated_selection``) with ``window``
+    and ``hop``. A frame belongs to the chunk where it starts. The chunk's tail completes
+    frames that run past its end, so it must hold at least ``window - 1`` samples.
     """
     d, h = F.col("window"), F.col("hop")
-    span = max(1, -(-(max_window - 1) // chunk))
-    by_channel = Window.partitionBy("path", "channel_idx").orderBy("start_idx").rowsBetween(1, span)
-    heads = F.flatten(F.collect_list(F.slice("samples", F.lit(1), d - 1)).over(by_channel))
-    nxt = F.slice(heads, F.lit(1), d - 1)
-    ext = calibrated.withColumn("ext", F.concat("samples", F.coalesce(nxt, F.array().cast("array<double>"))))
-    start, length = F.col("start_idx"), F.size("samples")
+    start = F.col("start_idx")
     k_total = frame_count_expr(F.col("n_samples"), d, h)
     k_lo = F.ceil(start / h)
-    k_hi = F.least(k_total - 1, F.ceil((start + length) / h) - 1)
-    framed = ext.withColumn("k_lo", k_lo).withColumn("k_hi", k_hi).filter(F.col("k_lo") <= F.col("k_hi"))
+    k_hi = F.least(k_total - 1, F.ceil((start + chunk) / h) - 1)
+    framed = calibrated.withColumn("k_lo", k_lo).withColumn("k_hi", k_hi).filter(F.col("k_lo") <= F.col("k_hi"))
     framed = framed.withColumn("frame_idx", F.explode(F.sequence("k_lo", "k_hi")))
-    piece = F.slice("ext", (F.col("frame_idx") * h - start + 1).cast("int"), d)
+    piece = F.slice("samples", (F.col("frame_idx") * h - start + 1).cast("int"), d)
     padded = F.concat(piece, F.array_repeat(F.lit(0.0), d - F.size(piece)))
     return framed.select("path", "recording_id", "channel", "window", "hop",
                          F.col("frame_idx").cast("bigint").alias("frame_idx"),
@@ -192,21 +184,6 @@ def flat_channels(files: DataFrame, settings: DataFrame) -> DataFrame:
                     (F.col("lo") + F.lit(0.0)).alias("value")))
 
 
-def taper_expr(window: Column, ratio: float) -> Column:
-    """Periodic Tukey taper of length ``window`` as an array column."""
-    seq = F.sequence(F.lit(0), window - 1)
-    if ratio <= 0:
-        return F.transform(seq, lambda j: F.lit(1.0))
-    k = 2.0 * math.pi / ratio
-
-    def w(j: Column) -> Column:
-        u = j.cast("double") / window
-        return (F.when(u < ratio / 2, 0.5 * (1 + F.cos(F.lit(k) * (u - ratio / 2))))
-                .when(u < 1 - ratio / 2, F.lit(1.0))
-                .otherwise(0.5 * (1 + F.cos(F.lit(k) * (u - 1 + ratio / 2)))))
-    return F.transform(seq, w)
-
-
 def _time_averages(x: np.ndarray, ratio: Fraction) -> np.ndarray:
     """Averages of ``x`` over consecutive spans of ``ratio`` samples that lie wholly within it.
 

@@ -14,6 +14,7 @@ intermediate table for inspection and testing; composed, they equal
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,40 +35,54 @@ from somnia.sources.settings import (
     selected_channels,
 )
 
-PERIODOGRAM_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("channel", T.StringType()),
-    T.StructField("log_power", T.ArrayType(T.DoubleType())),
-])
+FILE_SPECTRA_SCHEMA = "path string, modification_time timestamp, reason string, channel string, log_power array<double>"
 
 
 def _settings(settings: DataFrame | list[ChannelSetting]) -> list[ChannelSetting]:
     return settings if isinstance(settings, list) else load_channel_settings(settings)
 
 
-def _periodogram_batches(batches: Iterator[pa.RecordBatch], ratio: float,
-                         resolution: int) -> Iterator[pa.RecordBatch]:
-    out_schema = pa.schema([("path", pa.string()), ("channel", pa.string()),
-                            ("log_power", pa.list_(pa.float64()))])
-    for path, s, raw in signals.selected_series(batches):
-        values = sm.channel_log_spectrum(signals.calibrated(raw, s), s["window"], s["hop"], ratio, resolution)
-        yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([s["channel"]]), pa.array([values], pa.list_(pa.float64()))],
-                                         schema=out_schema)
+def _file_spectra(batches: Iterator[pa.RecordBatch], ratio: float, resolution: int) -> Iterator[pa.RecordBatch]:
+    about = ["path", "modification_time", "reason"]
+    for batch in batches:
+        for r in range(batch.num_rows):
+            file = batch.slice(r, 1)
+            if file.column("reason")[0].is_valid:
+                found = [(None, None)]
+            else:
+                found = [(s["channel"], sm.channel_log_spectrum(signals.calibrated(raw, s), s["window"], s["hop"], ratio, resolution))
+                         for _, s, raw in signals.selected_series(iter([file]))]
+            channels, spectra = zip(*found)
+            repeated = pa.array([0] * len(found))
+            yield pa.RecordBatch.from_arrays(
+                [*(file.column(c).take(repeated) for c in about), pa.array(channels, pa.string()),
+                 pa.array(spectra, pa.list_(pa.float64()))], names=[*about, "channel", "log_power"])
+
+
+def file_spectra(files: DataFrame, settings: DataFrame | list[ChannelSetting],
+                 ratio: float = TAPER_RATIO, resolution: int = RESOLUTION) -> DataFrame:
+    """What one reading of the files gives: a spectrum for each selected channel of a valid
+    file, and a single row with the ``reason`` for any other file."""
+    conf = _settings(settings)
+    for s in selected_channels(conf):
+        sm.check_spectral_params(s.window, s.hop, ratio, resolution)
+    return signals.selected_contents(files, conf).mapInArrow(lambda it: _file_spectra(it, ratio, resolution), FILE_SPECTRA_SCHEMA)
+
+
+def valid_spectra(results: DataFrame) -> DataFrame:
+    """The spectra among the rows of ``file_spectra``."""
+    return results.filter("reason is null").select(
+        "path", recording_id(F.col("path")).alias("recording_id"), "channel", "log_power", "modification_time")
 
 
 def periodograms(files: DataFrame, settings: DataFrame | list[ChannelSetting],
                  ratio: float = TAPER_RATIO, resolution: int = RESOLUTION) -> DataFrame:
     """Per valid file and selected channel, the resampled log power spectrum.
 
-    Invalid files are skipped (``validate_edf_files`` lists them); byte-identical
+    Invalid files are skipped (``file_spectra`` gives the reasons); byte-identical
     copies give their own rows.
     """
-    conf = _settings(settings)
-    for s in selected_channels(conf):
-        sm.check_spectral_params(s.window, s.hop, ratio, resolution)
-    out = signals.selected_contents(files, conf).mapInArrow(
-        lambda it: _periodogram_batches(it, ratio, resolution), PERIODOGRAM_SCHEMA)
-    return out.select("path", recording_id(F.col("path")).alias("recording_id"), "channel", "log_power")
+    return valid_spectra(file_spectra(files, settings, ratio, resolution)).drop("modification_time")
 
 
 # ------------------------------------------------------------- step by step
@@ -76,59 +91,86 @@ def frames(files: DataFrame, settings: DataFrame | list[ChannelSetting]) -> Data
     """Frames of the calibrated selected channels (see ``signals.frame_signals``)."""
     conf = _settings(settings)
     widest = max(s.window for s in selected_channels(conf))
-    return signals.frame_signals(signals.calibrated_selection(files, conf), max_window=widest)
+    return signals.frame_signals(signals.calibrated_selection(files, conf, tail=widest - 1))
+
+
+def _by_length(samples: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The frames of each length as a matrix, with the places of its values in the flat array."""
+    offsets = np.asarray(samples.offsets)
+    lengths = np.diff(offsets)
+    values = samples.values.to_numpy(zero_copy_only=False)
+    for d in np.unique(lengths[lengths > 0]):
+        places = offsets[:-1][lengths == d][:, None] + np.arange(d)
+        yield places, values[places]
+
+
+def _with_lists(batch: pa.RecordBatch, **lists: np.ndarray) -> pa.RecordBatch:
+    """The batch with ``samples`` replaced by lists of the same lengths over other values."""
+    offsets = pa.array(np.asarray(batch.column("samples").offsets), pa.int32())
+    names = [n for n in batch.schema.names if n != "samples"]
+    return pa.RecordBatch.from_arrays(
+        [*(batch.column(n) for n in names), *(pa.ListArray.from_arrays(offsets, pa.array(v)) for v in lists.values())],
+        names=[*names, *lists])
+
+
+def _other_fields(frames: DataFrame) -> list[T.StructField]:
+    return [f for f in frames.schema.fields if f.name != "samples"]
 
 
 def taper_frames(framed: DataFrame, ratio: float = TAPER_RATIO) -> DataFrame:
     """Multiply every frame element-wise by the periodic Tukey taper of its length."""
-    w = signals.taper_expr(F.size("samples"), ratio)
-    return framed.withColumn("samples", F.zip_with("samples", w, lambda a, b: a * b))
+    def taper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = np.zeros(len(batch.column("samples").values))
+            for places, rows in _by_length(batch.column("samples")):
+                out[places] = rows * sm.taper_weights(rows.shape[1], ratio)
+            yield _with_lists(batch, samples=out)
+
+    doubles = T.StructField("samples", T.ArrayType(T.DoubleType()))
+    return framed.mapInArrow(taper, T.StructType([*_other_fields(framed), doubles]))
 
 
 def _dft_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        samples = batch.column("samples")
-        lengths = np.diff(np.asarray(samples.offsets))
-        values = np.asarray(samples.values.to_numpy(zero_copy_only=False), dtype=np.float64)
-        starts = np.asarray(samples.offsets)[:-1]
-        re = np.empty(len(values))
-        im = np.empty(len(values))
-        for d in np.unique(lengths):
-            rows = np.nonzero(lengths == d)[0]
-            if d == 0:
-                continue
-            idx = starts[rows][:, None] + np.arange(d)[None, :]
-            z = np.fft.fft(values[idx], axis=1)
-            re[idx] = z.real
-            im[idx] = z.imag
-        offsets = pa.array(np.asarray(samples.offsets), pa.int32())
-        cols = [batch.column(n) for n in batch.schema.names if n != "samples"]
-        yield pa.RecordBatch.from_arrays(
-            cols + [pa.ListArray.from_arrays(offsets, pa.array(re)),
-                    pa.ListArray.from_arrays(offsets, pa.array(im))],
-            names=[n for n in batch.schema.names if n != "samples"] + ["re", "im"])
+        out = np.zeros(len(batch.column("samples").values), dtype=complex)
+        for places, rows in _by_length(batch.column("samples")):
+            out[places] = np.fft.fft(rows, axis=1)
+        yield _with_lists(batch, re=out.real.copy(), im=out.imag.copy())
 
 
 def frame_spectra(tapered: DataFrame) -> DataFrame:
     """Unnormalised forward DFT of every frame, as ``re`` and ``im`` arrays."""
-    keep = [f for f in tapered.schema.fields if f.name != "samples"]
-    schema = T.StructType(keep + [T.StructField("re", T.ArrayType(T.DoubleType())),
-                                  T.StructField("im", T.ArrayType(T.DoubleType()))])
+    doubles = T.ArrayType(T.DoubleType())
+    schema = T.StructType([*_other_fields(tapered), T.StructField("re", doubles), T.StructField("im", doubles)])
     return tapered.mapInArrow(_dft_batches, schema)
 
 
+def _channel_sums(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of frames of the same channel, with their sum."""
+    for batch in batches:
+        first = 0
+        for _, run in groupby(zip(*(batch.column(k).to_pylist() for k in keys))):
+            n = len(list(run))
+            frames = batch.slice(first, n)
+            sums = [frames.column(c).flatten().to_numpy(zero_copy_only=False).reshape(n, -1).sum(axis=0) for c in ("re", "im")]
+            yield pa.RecordBatch.from_arrays(
+                [*(frames.column(k).slice(0, 1) for k in keys), *(pa.array([v], pa.list_(pa.float64())) for v in sums)],
+                names=[*keys, "re", "im"])
+            first += n
+
+
 def sum_spectra(spectra: DataFrame, keys: tuple[str, ...] = ("path", "recording_id", "channel")) -> DataFrame:
-    """Bin-wise complex sum over all frames of a channel.
+    """Bin-wise complex sum over all frames of a channel, which have equal lengths.
 
-    Bins are exploded so the sum is a partial (map-side) aggregation; only one
-    row per channel and bin is shuffled, never a channel's frames.
+    Frames are added up where they lie; only sums are shuffled, one per channel and batch of frames.
     """
-    bins = spectra.select(*keys, F.posexplode(F.arrays_zip("re", "im")).alias("b", "z"))
-    per_bin = bins.groupBy(*keys, "b").agg(F.sum("z.re").alias("re"), F.sum("z.im").alias("im"))
-    per_channel = per_bin.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("b", "re", "im"))).alias("z"))
-    return per_channel.select(*keys, F.transform("z", lambda v: v["re"]).alias("re"),
-                              F.transform("z", lambda v: v["im"]).alias("im"))
+    partial = spectra.select(*keys, "re", "im")
+    schema = partial.schema
+
+    def total(sums: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_channel_sums(iter(sums.combine_chunks().to_batches()), keys))
+
+    return partial.mapInArrow(lambda it: _channel_sums(it, keys), schema).groupBy(*keys).applyInArrow(total, schema)
 
 
 def log_power(summed: DataFrame) -> DataFrame:

@@ -45,14 +45,20 @@ class FeatureRun:
     """First 20 staged rows by id, channel and value."""
 
 
-def quarantine(files: DataFrame, conf: list[ChannelSetting]) -> DataFrame:
-    required = [s.channel for s in selected_channels(conf)]
-    return edf.validate_edf_files(files, required).filter(~F.col("valid")).select("path", "reason")
+def computed_spectra(files: DataFrame, conf: list[ChannelSetting]) -> tuple[DataFrame, DataFrame]:
+    """Spectra of the valid files, and ``path, reason`` of the others, from one reading of the files.
+
+    The results, some kilobytes per file, are kept in the shared checkpoint folder.
+    """
+    results = checkpointed(spectral.file_spectra(files, conf))
+    return spectral.valid_spectra(results), results.filter("reason is not null").select("path", "reason")
 
 
-def valid_file_count(files: DataFrame, conf: list[ChannelSetting]) -> int:
-    required = [s.channel for s in selected_channels(conf)]
-    return edf.validate_edf_files(files, required).filter("valid").count()
+def stage_features(spectra: DataFrame, conf: list[ChannelSetting], folder: str) -> DataFrame:
+    """Write the spectra as batches of about 50 recordings and read them back."""
+    n_files = spectra.count() // max(1, len(selected_channels(conf)))
+    staging.write_staging(spectra_csv.export_rows(spectra), folder, staging.batch_count(n_files))
+    return staging.read_staging(spectra.sparkSession, folder)
 
 
 def extract_features(files: DataFrame, settings: DataFrame | list[ChannelSetting],
@@ -60,11 +66,8 @@ def extract_features(files: DataFrame, settings: DataFrame | list[ChannelSetting
     """Run the whole feature job; outputs replace earlier runs in the same folders."""
     spark = files.sparkSession
     conf = settings if isinstance(settings, list) else load_channel_settings(settings)
-    bad = quarantine(files, conf)
-    n_batches = staging.batch_count(valid_file_count(files, conf))
-    rows = spectra_csv.export_rows(spectral.periodograms(files, conf))
-    staging.write_staging(rows, staging_folder, n_batches)
-    staged = staging.read_staging(spark, staging_folder)
+    spectra, bad = computed_spectra(files, conf)
+    staged = stage_features(spectra, conf, staging_folder)
     n_rows = staged.count()
     spectra_csv.write_periodogram_csv(staged, csv_folder)
     csv_rows = spark.read.schema(spectra_csv.CSV_SCHEMA).options(**spectra_csv.CSV_OPTIONS).csv(csv_folder)
@@ -152,14 +155,6 @@ def merge_periodograms(current: DataFrame | None, incoming: DataFrame) -> DataFr
     return win.select("recording_id", "channel", "w.path", "w.modification_time", "w.log_power")
 
 
-def periodograms_with_time(files: DataFrame, conf: list[ChannelSetting]) -> DataFrame:
-    """Periodograms of valid files with the file's modification time."""
-    listing = edf.normalize_listing(files)
-    pg = spectral.periodograms(listing, conf)
-    times = listing.select("path", "modification_time")
-    return pg.join(times, "path")
-
-
 def recording_features(current: DataFrame, channels=("EEG", "ECG", "EMG")) -> DataFrame:
     """Features from one current spectrum per (recording_id, channel): channels concatenated,
     all finite, with the integer subject id (recordings without one dropped)."""
@@ -176,9 +171,6 @@ def recording_features(current: DataFrame, channels=("EEG", "ECG", "EMG")) -> Da
             .filter(F.col("subject_id").isNotNull()))
 
 
-def cohort_from_recordings(files: DataFrame, settings: DataFrame | list[ChannelSetting],
-                           outcomes: DataFrame) -> cohort_job.Cohort:
-    """The cohort straight from EDF files: latest file per recording, features, join, scale, split."""
-    conf = settings if isinstance(settings, list) else load_channel_settings(settings)
-    current = merge_periodograms(None, periodograms_with_time(files, conf))
-    return cohort_job.cohort_from_features(recording_features(current), outcomes)
+def cohort_from_spectra(spectra: DataFrame, outcomes: DataFrame) -> cohort_job.Cohort:
+    """The cohort straight from computed spectra: latest file per recording, features, join, scale, split."""
+    return cohort_job.cohort_from_features(recording_features(merge_periodograms(None, spectra)), outcomes)

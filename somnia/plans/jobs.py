@@ -270,10 +270,9 @@ def model_weights_by_frequency(spark, d):
 
 def diagnose_recordings(spark, d):
     c = _cohort(spark, d)
-    files, conf = _files(spark, d), _conf(spark, d)
-    work = _write_reports(spark, "diagnosis", model=training_job.model_table(c, training_job.cross_validate(c)),
-                          invalid_files=feature_job.quarantine(files, conf))
-    return training_job.diagnose(spectral.periodograms(files, conf), spark.read.parquet(f"{work}/model"))
+    spectra, invalid = feature_job.computed_spectra(_files(spark, d), _conf(spark, d))
+    work = _write_reports(spark, "diagnosis", model=training_job.model_table(c, training_job.cross_validate(c)), invalid_files=invalid)
+    return training_job.diagnose(spectra, spark.read.parquet(f"{work}/model"))
 
 
 # ------------------------------------------------------------------ EDF side
@@ -386,21 +385,13 @@ def extract_features(spark, d):
 
 def write_staging(spark, d):
     conf = _conf(spark, d)
-    files = _files(spark, d)
+    spectra, _ = feature_job.computed_spectra(_files(spark, d), conf)
     folder = feature_job.work_folder(spark, "staging") + "/staging"
-    n_batches = staging.batch_count(feature_job.valid_file_count(files, conf))
-    rows = spectra_csv.export_rows(spectral.periodograms(files, conf))
-    staging.write_staging(rows, folder, n_batches)
-    return staging.read_staging(spark, folder).select("Channel", "value", "id", "batch")
+    return feature_job.stage_features(spectra, conf, folder).select("Channel", "value", "id", "batch")
 
 
 def read_staging(spark, d):
-    conf = _conf(spark, d)
-    files = _files(spark, d)
-    folder = feature_job.work_folder(spark, "staging") + "/staging"
-    n_batches = staging.batch_count(feature_job.valid_file_count(files, conf))
-    staging.write_staging(spectra_csv.export_rows(spectral.periodograms(files, conf)), folder, n_batches)
-    return staging.read_staging(spark, folder).select("Channel", "value", "id", "batch")
+    return write_staging(spark, d)
 
 
 def write_periodogram_csv(spark, d):
@@ -428,20 +419,19 @@ def union_batches(spark, d):
 
 
 def upsert_periodograms(spark, d):
-    files = _files(spark, d)
-    conf = _conf(spark, d)
+    spectra, _ = feature_job.computed_spectra(_files(spark, d), _conf(spark, d))
     cut = F.lit("2026-03-01 00:00:00").cast("timestamp")
-    late = feature_job.periodograms_with_time(files.filter(F.col("modification_time") >= cut), conf)
-    early = feature_job.periodograms_with_time(files.filter(F.col("modification_time") < cut), conf)
-    table_ = materialize.checkpointed(feature_job.merge_periodograms(None, late))
-    table_ = materialize.checkpointed(feature_job.merge_periodograms(table_, early))
-    return feature_job.merge_periodograms(table_, late)
+    late, early = spectra.filter(F.col("modification_time") >= cut), spectra.filter(F.col("modification_time") < cut)
+    current = feature_job.merge_periodograms(None, late)
+    for arrived in (early, late):  # the late files arrive once more, which changes nothing
+        current = feature_job.merge_periodograms(materialize.checkpointed(current), arrived)
+    return current
 
 
 def _cohort_from_files(spark, d) -> cohort_job.Cohort:
-    files, conf = _files(spark, d), _conf(spark, d)
-    c = feature_job.cohort_from_recordings(files, conf, _outcomes(spark, d))
-    _write_reports(spark, "recordings", invalid_files=feature_job.quarantine(files, conf), unknown_outcome=c.unlabelled)
+    spectra, invalid = feature_job.computed_spectra(_files(spark, d), _conf(spark, d))
+    c = feature_job.cohort_from_spectra(spectra, _outcomes(spark, d))
+    _write_reports(spark, "recordings", invalid_files=invalid, unknown_outcome=c.unlabelled)
     return c
 
 

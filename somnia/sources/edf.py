@@ -302,7 +302,7 @@ SIGNAL_CHUNK_SCHEMA = T.StructType([
 ])
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[pa.RecordBatch]:
+def _chunk_batches(batches: Iterator[pa.RecordBatch], chunk: int, tail: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([
         ("path", pa.string()), ("channel_idx", pa.int32()), ("channel", pa.string()),
         ("start_idx", pa.int64()), ("n_samples", pa.int64()), ("samples", pa.list_(pa.int16())),
@@ -331,9 +331,10 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[pa
                 series = decode_channel(content, n_sig[r], n_rec[r], sprs[r], i)
                 n = len(series)
                 starts = np.arange(0, n, chunk, dtype=np.int64)
-                offs = np.append(starts, n).astype(np.int32)
+                pieces = [series[s:s + chunk + tail] for s in starts]
+                offs = np.cumsum([0, *map(len, pieces)])
                 k = len(starts)
-                values = pa.array(np.ascontiguousarray(series), type=pa.int16())
+                values = pa.array(np.concatenate(pieces) if pieces else series, type=pa.int16())
                 yield pa.RecordBatch.from_arrays([
                     pa.array([path] * k, pa.string()),
                     pa.array([i] * k, pa.int32()),
@@ -361,9 +362,11 @@ def decodable_files(files: DataFrame) -> DataFrame:
     return hdr.withColumn("content", F.when(ok, F.col("content")))
 
 
-def signal_chunks(files: DataFrame, chunk: int = CHUNK_SAMPLES) -> DataFrame:
+def signal_chunks(files: DataFrame, chunk: int = CHUNK_SAMPLES, tail: int = 0) -> DataFrame:
     """Decoded int16 chunks of every signal, with the signal's four calibration bounds.
 
+    Each chunk also carries the ``tail`` samples that follow it, as far as the signal goes.
+
     When the listing carries an ``array<int>`` column ``decode_idx``, only those
     signals are decoded.
     """
@@ -372,7 +375,7 @@ def signal_chunks(files: DataFrame, chunk: int = CHUNK_SAMPLES) -> DataFrame:
     if "decode_idx" in files.columns:
         cols.append("decode_idx")
     src = decodable_files(files).select(*cols)
-    return src.mapInArrow(lambda it: _chunk_batches(it, chunk), SIGNAL_CHUNK_SCHEMA)
+    return src.mapInArrow(lambda it: _chunk_batches(it, chunk, tail), SIGNAL_CHUNK_SCHEMA)
 
 
 def ingest_signals(files: DataFrame, chunk: int = CHUNK_SAMPLES) -> DataFrame:

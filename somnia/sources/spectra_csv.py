@@ -24,9 +24,9 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 """Options for reading and writing with which ids keep their blanks and quotes."""
 
 
-def export_rows(periodograms: DataFrame) -> DataFrame:
-    """Periodogram rows as the hand-off's ``Channel, value, id``."""
-    return periodograms.select(F.col("channel").alias("Channel"),
+def export_rows(periodograms: DataFrame, *before: str) -> DataFrame:
+    """Periodogram rows as the hand-off's ``Channel, value, id``, after the columns ``before``."""
+    return periodograms.select(*before, F.col("channel").alias("Channel"),
                                format_vector(F.col("log_power")).alias("value"),
                                F.col("recording_id").alias("id"))
 

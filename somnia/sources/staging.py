@@ -28,8 +28,8 @@ def batch_of(rec_id: Column, n_batches: int) -> Column:
 
 
 def write_staging(rows: DataFrame, folder: str, n_batches: int, id_column: str = "id") -> None:
-    """Write rows partitioned by ``batch``, replacing whatever the folder held."""
-    (rows.withColumn("batch", batch_of(F.col(id_column), n_batches))
+    """Write rows partitioned by ``batch``, one file each, replacing whatever the folder held."""
+    (rows.withColumn("batch", batch_of(F.col(id_column), n_batches)).repartition("batch")
      .write.mode("overwrite").partitionBy("batch").parquet(folder))
 
 
@@ -39,7 +39,7 @@ def write_batches(rows: DataFrame, folder: str) -> None:
     Uses dynamic partition overwrite: other batches are untouched, and a batch
     is swapped in only when the write job commits.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(folder))
 
 

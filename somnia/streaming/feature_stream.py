@@ -1,6 +1,6 @@
 """The feature job as a stream over arriving EDF files.
 
-Files are read with Spark's ``binaryFile`` file source, which remembers every
+A recording folder is read with Spark's ``binaryFile`` file source, which remembers every
 file it has processed in the checkpoint, so a restart neither loses nor repeats
 one. ``maxFileAge`` is set far out, so files that arrive late with an old
 modification time are still picked up. Each micro-batch writes its feature rows
@@ -11,14 +11,12 @@ replayed after a failure therefore overwrites itself instead of appending twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from somnia.functions.columns import format_vector
 from somnia.operators import spectral
-from somnia.sources import edf
-from somnia.sources.settings import ChannelSetting, selected_channels
+from somnia.sources import edf, spectra_csv
+from somnia.sources.settings import ChannelSetting
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -28,33 +26,27 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
-def feature_rows(files: DataFrame, conf: list[ChannelSetting]) -> DataFrame:
-    """Feature rows of a batch of files: path, Channel, value, id."""
-    pg = spectral.periodograms(files, conf)
-    return pg.select("path", F.col("channel").alias("Channel"),
-                     format_vector(F.col("log_power")).alias("value"), F.col("recording_id").alias("id"))
-
-
-def start_feature_stream(spark: SparkSession, source_folder: str, conf: list[ChannelSetting],
-                         output_folder: str, quarantine_folder: str, checkpoint_folder: str,
-                         max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it stops after the files present now."""
-    required = [s.channel for s in selected_channels(conf)]
+def arriving_recordings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of a recording folder as they arrive."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("maxFileAge", "36500d").option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(source_folder)
+    return edf.normalize_listing(reader.load(folder))
 
-    def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        files = edf.normalize_listing(batch)
-        feats = feature_rows(files, conf)
-        feats.write.mode("overwrite").parquet(f"{output_folder}/epoch={epoch_id}")
-        bad = edf.validate_edf_files(files, required).filter(~F.col("valid")).select("path", "reason")
-        bad.write.mode("overwrite").parquet(f"{quarantine_folder}/epoch={epoch_id}")
 
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_folder)
+def start_feature_stream(files: DataFrame, conf: list[ChannelSetting], output_folder: str, quarantine_folder: str,
+                         checkpoint_folder: str, available_now: bool = True) -> StreamingQuery:
+    """Start the job on a streaming listing of files; with ``available_now`` it stops after those present now."""
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        results = spectral.file_spectra(batch, conf).persist()
+        spectra_csv.export_rows(spectral.valid_spectra(results), "path") \
+            .write.mode("overwrite").parquet(f"{output_folder}/epoch={epoch_id}")
+        results.filter("reason is not null").select("path", "reason") \
+            .write.mode("overwrite").parquet(f"{quarantine_folder}/epoch={epoch_id}")
+        results.unpersist()
+
+    writer = files.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_folder)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -109,15 +109,10 @@ def test_fused_equals_step_by_step_and_direct_sum(spark):
     df = spark.createDataFrame(listing_rows(files), LISTING_SCHEMA)
     fused = {(r.path, r.channel): np.array(r.log_power) for r in spectral.periodograms(df, SETTINGS, 0.5, 8).collect()}
     assert len(fused) == 6
-    chunks = signals.calibrated_selection(df, SETTINGS)
-    small = edf.signal_chunks  # re-run the step-by-step path with tiny chunks to exercise frame stitching
-    sel = signals.valid_files_with_selection(df, SETTINGS) \
-        .withColumn("decode_idx", F.transform("selection", lambda s: s["channel_idx"]))
-    tiny = signals.calibrate(small(sel, chunk=6)) \
-        .withColumn("recording_id", F.lit("r")).withColumn("window", F.lit(8)).withColumn("hop", F.lit(4))
-    for source, size in ((chunks, edf.CHUNK_SAMPLES), (tiny, 6)):
+    for size in (edf.CHUNK_SAMPLES, 6):
+        chunks = signals.calibrated_selection(df, SETTINGS, size, tail=7)
         steps = spectral.resample_bins(spectral.log_power(spectral.sum_spectra(
-            spectral.frame_spectra(spectral.taper_frames(signals.frame_signals(source, size, 8), 0.5)),
+            spectral.frame_spectra(spectral.taper_frames(signals.frame_signals(chunks, size), 0.5)),
             keys=("path", "channel"))), 8)
         got = {(r.path, r.channel): np.array(r.log_power) for r in steps.collect()}
         assert got.keys() == fused.keys()
@@ -133,13 +128,11 @@ def test_frames_per_chunking_are_identical(spark):
     rng = np.random.default_rng(5)
     sigs, data = three_channels(4, rng, spr=(9, 3, 2))
     df = spark.createDataFrame(listing_rows({"f-1.edf": edf_bytes(sigs, 4, data=data)}), LISTING_SCHEMA)
-    sel = signals.valid_files_with_selection(df, SETTINGS) \
-        .withColumn("decode_idx", F.transform("selection", lambda s: s["channel_idx"]))
     out = []
     for chunk in (5, 7, 65536):
-        cal = signals.calibrate(edf.signal_chunks(sel, chunk=chunk)) \
-            .withColumn("recording_id", F.lit("r")).withColumn("window", F.lit(8)).withColumn("hop", F.lit(4))
-        fr = signals.frame_signals(cal, chunk=chunk, max_window=8).orderBy("channel", "frame_idx").collect()
+        framed = signals.frame_signals(signals.calibrated_selection(df, SETTINGS, chunk, tail=7), chunk)
+        assert "Exchange" not in framed._jdf.queryExecution().executedPlan().toString()
+        fr = framed.orderBy("channel", "frame_idx").collect()
         out.append([(r.channel, r.frame_idx, tuple(r.samples)) for r in fr])
     assert out[0] == out[1] == out[2]
     eeg = [r for r in out[0] if r[0] == "EEG"]
