@@ -213,20 +213,26 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 4 == 2, F.lit(False))
 
 
-def fitted_predictor(documents: DataFrame):
+def fitted_model(documents: DataFrame) -> LanguageModel:
     """Train on the labelled ``documents`` outside the held-out quarter."""
     rows = documents.select("doc_id", "text", "lang").filter(~held_out(F.col("doc_id")))
-    return predictor(documents.sparkSession, train(labelled_sample(rows, "doc_id", "text", "lang")))
+    return train(labelled_sample(rows, "doc_id", "text", "lang"))
 
 
 def identify_languages(documents: DataFrame) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` for every document, from its text alone."""
-    predict = fitted_predictor(documents)
+    predict = predictor(documents.sparkSession, fitted_model(documents))
     return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), predict("text").alias("_p")) \
         .select("doc_id", "held_out", "_p.*")
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents with a language; those without any letter go. Columns stay as they are."""
-    predict = fitted_predictor(documents)
+    """The documents with a language; those without any letter go. Columns stay as they are.
+
+    Where no label teaches a language, every text with a letter may have one and stays.
+    """
+    model = fitted_model(documents)
+    if not model.languages:
+        return documents.filter(documents["text"].rlike(r"\p{L}"))
+    predict = predictor(documents.sparkSession, model)
     return documents.filter(predict(documents["text"])["lang_pred"] != UNDETERMINED)
