@@ -19,14 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 10
-START, END = "(?<![0-9A-Za-z.-])", "(?![0-9A-Za-z]|[.-][0-9])"
+START, END = r"(?<![0-9A-Za-z-]|[0-9]\.)", "(?:(?=[Tt][0-9])|(?![0-9A-Za-z]|[.-][0-9]))"
+"""A value may follow a full stop, but not one within a number; a time may follow a date."""
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-YEAR_FIRST = "[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}"
-DAY_FIRST = r"[0-9]{2}(?:-[0-9]{2}-|/[0-9]{2}/|\.[0-9]{2}\.)[0-9]{4}"
+YEAR_FIRST = "[0-9]{4}(?:-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}"
+DAY_FIRST = r"[0-9]{1,2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/|\.[0-9]{1,2}\.)[0-9]{4}"
 ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 SECURITY = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 CARD = "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
-TELEPHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-][0-9]{4}"
+TELEPHONE = "|".join((
+    r"(?:\+[0-9]{1,3}[ .-]?|1[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-][0-9]{4}",
+    r"(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[ .-]?[2-9][0-9]{6}",
+    r"(?:\+|00)[2-9][0-9]{7,14}", r"(?:\+|00 ?)[2-9](?:[ ()./-]{0,2}[0-9]){10,14}?", r"(?:\+|00 ?)[2-9](?:[ ()./-]{0,2}[0-9]){7,9}",
+    r"0[1-9](?:[ .-]?[0-9]{2}){4}", r"0[1-9][0-9]{7,9}", r"\(?0[1-9][0-9]{0,3}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}"))
+"""Numbers in the North American grouping, international ones of 8 to 15 digits, and national ones that start with 0.
+
+An international number in groups ends with the first group that gives it 11 digits, as another number may follow."""
 VALUE = f"{EMAIL}|{START}(?:{'|'.join((YEAR_FIRST, DAY_FIRST, ADDRESS, SECURITY, CARD, TELEPHONE))}){END}"
 FIRST_DAY = "1900-03-01"
 DAYS = (319, 229)
@@ -95,11 +103,13 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _day(value: Column, form: str, key: str) -> Column:
-    """A valid date moved to another day of the range."""
+    """A valid date moved to another day of the range; days and months get a leading zero if those of ``value`` have."""
     plain = F.regexp_replace(value, "[/.]", "-")
     number = F.datediff(F.try_to_timestamp(plain, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
     day = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(number, *DAYS, "date", key).cast("int"))
-    return F.when((number >= 0) & (number < DAYS[0] * DAYS[1]), _filled(value, _digits(F.date_format(day, form))))
+    padded = form.replace("d", "dd").replace("M", "MM")
+    new = F.when(F.length(value) == len(padded), F.date_format(day, padded)).otherwise(F.date_format(day, form))
+    return F.when((number >= 0) & (number < DAYS[0] * DAYS[1]), F.replace(new, F.lit("-"), F.regexp_extract(value, "[/.-]", 0)))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -141,8 +151,8 @@ def pseudonym(value: Column, key: str) -> Column:
         return value.rlike(f"^(?:{form})$")
 
     return F.when(is_form(EMAIL), _email(value, key)) \
-        .when(is_form(YEAR_FIRST), _day(value, "yyyy-MM-dd", key)) \
-        .when(is_form(DAY_FIRST), F.coalesce(_day(value, "dd-MM-yyyy", key), _day(value, "MM-dd-yyyy", key))) \
+        .when(is_form(YEAR_FIRST), _day(value, "yyyy-M-d", key)) \
+        .when(is_form(DAY_FIRST), F.coalesce(_day(value, "d-M-yyyy", key), _day(value, "M-d-yyyy", key))) \
         .when(is_form(ADDRESS), _address(value, key)) \
         .when(is_form(SECURITY), _security(value, key)) \
         .when(is_form(CARD), _card(value, key)) \
