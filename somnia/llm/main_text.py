@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b(?:[^"'>]|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^"'>]|"[^"]*"|'[^']*')*/>"""
+                   r"""|<(script|style|noscript|template|textarea|svg|title)\b(?:[^"'>]|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
                    r"""|<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<""", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())

@@ -19,6 +19,11 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got[2].text == got[3].text == ""
 
 
+def test_text_after_an_empty_drawing_stays():
+    page = "<p>one <svg class='a>b' width='9'/>two</p><svg viewBox=\"0 0 1 1\"><text>drawn</text></svg><p>three<svg/></p><p>four</p>"
+    assert [text for _, text in main_text.parse(page)[1]] == ["one two", "three", "four"]
+
+
 def test_nearest_vectors_match_all_scores(spark):
     rows = [(i, [((i * k) % 17 - 8) / 5 for k in range(1, 5)]) for i in range(60)]
     odd = [(60, None), (61, [1.0, None, 1.0, 1.0]), (62, [float("nan")] * 4), (63, [float("inf")] * 4), (100, [1.0, 2.0])]
