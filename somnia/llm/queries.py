@@ -35,7 +35,7 @@ def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_document_texts(spark: SparkSession, tables: str) -> DataFrame:
-    """How well a network that learned from all documents predicts each document's characters from both sides."""
+    """How well a network that learned from all documents predicts each document's words from both sides."""
     return masked_scoring.score_documents(table(spark, tables, "documents"))
 
 
