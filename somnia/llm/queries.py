@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnia.llm import (decontamination, language_id, masked_scoring, mixing, pseudonyms, sharding, simhash, token_counts,
+from somnia.llm import (decontamination, language_id, masked_scoring, mixing, piece_codec, pseudonyms, sharding, simhash, token_counts,
                         vector_search)
 from somnia.plans.jobs import table
 
@@ -57,3 +57,10 @@ def identify_document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return simhash.near_duplicates(table(spark, tables, "documents"))
+
+
+def encode_document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of each document's token ids, and of the text that they decode to."""
+    found = piece_codec.encode_documents(table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
