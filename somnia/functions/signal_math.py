@@ -73,8 +73,13 @@ def channel_log_spectrum(x: np.ndarray, window: int, hop: int, ratio: float,
     The taper and the DFT are linear, so summing the frames first and
     transforming once equals summing the per-frame spectra.
     """
-    s = frame_sum(x, window, hop) * taper_weights(window, ratio)
-    z = np.fft.fft(s)
+    return log_spectrum(frame_sum(x, window, hop), ratio, resolution)
+
+
+def log_spectrum(frame_total: np.ndarray, ratio: float, resolution: int) -> np.ndarray:
+    """Resampled log power of the summed frames of one channel."""
+    window = len(frame_total)
+    z = np.fft.fft(frame_total * taper_weights(window, ratio))
     return log_power(z.real, z.imag)[resample_index(window, resolution)]
 
 
@@ -85,3 +90,22 @@ def check_spectral_params(window: int, hop: int, ratio: float, resolution: int)
         raise ValueError(f"taper ratio must lie in [0, 1], got {ratio}")
     if resolution < 2:
         raise ValueError(f"resolution must be >= 2, got {resolution}")
+
+
+def part_frame_sum(raw: np.ndarray, start: int, end: int, n: int, window: int, hop: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the frames that begin at samples ``start`` to ``end - 1`` of a series of ``n``, and how many frames reach each place.
+
+    ``raw`` holds the whole numbers from ``start`` on, as far as those frames go. Whole numbers
+    add up without error, so the total over all parts does not depend on where they are cut.
+    """
+    total, reached = np.zeros(window, dtype=np.int64), np.zeros(window, dtype=np.int64)
+    first, last = -(-start // hop), min(-(-end // hop), frame_count(n, window, hop))
+    if first >= last:
+        return total, reached
+    begin = first * hop - start
+    padded = np.zeros((last - first - 1) * hop + window, dtype=np.int64)
+    own = raw[begin:begin + len(padded)]
+    padded[:len(own)] = own
+    frames = np.lib.stride_tricks.sliding_window_view(padded, window)[::hop]
+    there = len(own) - hop * np.arange(last - first)
+    return frames.sum(axis=0), np.count_nonzero(np.arange(window) < there[:, None], axis=0)

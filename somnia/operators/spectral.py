@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from somnia.functions import signal_math as sm
 from somnia.functions.columns import recording_id, safe_log
 from somnia.operators import signals
-from somnia.sources import edf
+from somnia.sources import edf, ranges
 from somnia.sources.settings import (
     RESOLUTION,
     TAPER_RATIO,
@@ -85,6 +85,60 @@ def periodograms(files: DataFrame, settings: DataFrame | list[ChannelSetting],
     return valid_spectra(file_spectra(files, settings, ratio, resolution)).drop("modification_time")
 
 
+PART_BYTES = 64 << 20
+"""Recorded bytes that one task reads of a file."""
+
+
+def _part_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each selected channel, the summed frames that begin in one part of a recording."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            spr, n_records = row["samples_per_record"], row["n_records"]
+            offsets = np.concatenate([[0], np.cumsum(spr)])
+            chosen = row["selection"]
+            beyond = max(-(-s["window"] // spr[s["channel_idx"]]) for s in chosen)  # records that the last frames run into
+            count = min(row["n_part"] + beyond, n_records - row["first"])
+            records = ranges.read_records(row["path"], row["n_signals"], spr, row["first"], count)
+            for s in chosen:
+                i = s["channel_idx"]
+                begin, end = row["first"] * spr[i], min(row["first"] + row["n_part"], n_records) * spr[i]
+                sums = sm.part_frame_sum(records[:, offsets[i]:offsets[i + 1]].ravel(), begin, end, n_records * spr[i], s["window"], s["hop"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["path"]]), pa.array([s], batch.schema.field("selection").type.value_type), *(pa.array([v]) for v in sums)],
+                    names=["path", "s", "total", "reached"])
+
+
+def folder_periodograms(headers: DataFrame, settings: DataFrame | list[ChannelSetting], ratio: float = TAPER_RATIO,
+                        resolution: int = RESOLUTION, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``periodograms`` of files that are read in parts, for recordings of any length.
+
+    ``headers`` is the listing of ``ranges.read_recording_headers``. Every file is divided into runs of records, which
+    are read where they lie and dealt over the cluster; one row of sums per channel and run is shuffled.
+    """
+    conf = _settings(settings)
+    for s in selected_channels(conf):
+        sm.check_spectral_params(s.window, s.hop, ratio, resolution)
+    valid = signals.valid_files_with_selection(headers, conf).select(
+        "path", "n_signals", "n_records", "samples_per_record", "selection")
+    record_bytes = 2 * F.aggregate("samples_per_record", F.lit(0).cast("long"), lambda a, v: a + v)
+    parts = valid.withColumn("n_part", F.greatest(F.lit(1), F.floor(F.lit(part_bytes) / record_bytes)).cast("long")) \
+        .withColumn("first", F.explode(F.when(F.col("selection").isNotNull(), F.sequence(F.lit(0).cast("long"), F.col("n_records") - 1, F.col("n_part")))))
+    chosen = parts.schema["selection"].dataType.elementType
+    sums = parts.repartition("path", "first").mapInArrow(_part_sums, T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("s", chosen),
+        T.StructField("total", T.ArrayType(T.LongType())), T.StructField("reached", T.ArrayType(T.LongType()))]))
+
+    def spectrum(rows: pa.Table) -> pa.Table:
+        total, reached = (np.sum([np.asarray(v.values) for v in rows[c]], axis=0) for c in ("total", "reached"))
+        s = rows["s"][0].as_py()
+        mean = total / np.maximum(reached, 1)
+        power = sm.log_spectrum(signals.calibrated(mean, s) * reached, ratio, resolution)
+        return pa.table({"path": [rows["path"][0].as_py()], "channel": [s["channel"]], "log_power": [power.tolist()]})
+
+    found = sums.groupBy("path", "s.channel").applyInArrow(spectrum, "path string, channel string, log_power array<double>")
+    return found.select("path", recording_id(F.col("path")).alias("recording_id"), "channel", "log_power")
+
+
 # ------------------------------------------------------------- step by step
 
 def frames(files: DataFrame, settings: DataFrame | list[ChannelSetting]) -> DataFrame:
