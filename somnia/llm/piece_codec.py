@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
@@ -35,9 +35,10 @@ STRETCH = 512
 """Characters of a word that are encoded at a time."""
 SEAM = 8
 """Pieces on either side of a seam that are encoded again at first."""
-KEPT = 400_000
+KEPT = 200_000
 """Encoded words kept at most; beyond it they are forgotten."""
-SLICE_CHARS = 4_000_000
+SLICE = 1_000_000
+"""Characters or bytes that are worked on at a time."""
 PROBES = ("", " ", "one  two\n three", "<s> é中\U0001f600\x00", f"a{SPACE} b", "aaaaaaa  =====")
 
 
@@ -263,40 +264,47 @@ class PieceCodec:
 codecs.register_error("one by one", lambda e: ("�", e.start + 1))
 
 
-def encoder_and_decoder(spark: SparkSession, model_file: str):
-    """Two functions: from a text column to packed ids, and from packed ids to a text column. Only the driver reads ``model_file``."""
+def _slices(batch: pa.Array) -> Iterator[list]:
+    """The values of a batch, some megabytes at a time, which bounds the memory of a task."""
+    part, size = [], 0
+    for value in batch:
+        part.append(value.as_py())
+        size += len(part[-1] or "")
+        if size >= SLICE:
+            yield part
+            part, size = [], 0
+    yield part
+
+
+def _codec_udf(spark: SparkSession, model_file: str, returns: str, work: Callable[[PieceCodec, list], pa.Array]):
+    """A function on a column that does ``work`` with a codec. Only the driver reads ``model_file``."""
     shared = spark.sparkContext.broadcast({"tables": read_tables(model_file)})
 
-    def codec() -> PieceCodec:
+    @F.arrow_udf(returns)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value  # stays with the Python process, and so do the words that its tasks encode
-        own["codec"] = own.get("codec") or PieceCodec(own["tables"])
-        return own["codec"]
-
-    def slices(batch: pa.Array, width: int) -> Iterator[list]:
-        part, size = [], 0
-        for value in batch:
-            part.append(value.as_py())
-            size += len(part[-1] or "")
-            if size >= SLICE_CHARS * width:
-                yield part
-                part, size = [], 0
-        yield part
-
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = own["codec"] = own.get("codec") or PieceCodec(own["tables"])
         for batch in batches:
-            yield pa.array([p for part in slices(batch, 1) for p in codec().encode(part)], pa.binary())
+            yield pa.concat_arrays([work(codec, part) for part in _slices(batch)])
+
+    return run
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([t for part in slices(batch, 4) for t in codec().decode(part)], pa.string())
 
-    return encode, decode
+def encoder(spark: SparkSession, model_file: str):
+    """A function from a text column to packed ids."""
+    return _codec_udf(spark, model_file, "binary", lambda codec, texts: pa.array(codec.encode(texts), pa.binary()))
+
+
+def decoder(spark: SparkSession, model_file: str):
+    """A function from packed ids to a text column."""
+    return _codec_udf(spark, model_file, "string", lambda codec, ids: pa.array(codec.decode(ids), pa.string()))
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, ids, decoded`` for every document: its packed ids, and the text that these give back."""
-    encode, decode = encoder_and_decoder(documents.sparkSession, model_file)
-    ids: Column = encode("text")
-    return documents.select("doc_id", ids.alias("ids")).withColumn("decoded", decode("ids"))
+    def both(codec: PieceCodec, texts: list) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.string())], ["ids", "decoded"])
+
+    codec = _codec_udf(documents.sparkSession, model_file, "struct<ids:binary,decoded:string>", both)
+    return documents.select("doc_id", codec("text").alias("c")).select("doc_id", "c.*")

@@ -55,6 +55,8 @@ def test_pieces_equal_the_library(documents):
     for r in piece_codec.encode_documents(documents, MODEL).join(documents.select("doc_id", "text"), "doc_id").collect():
         ids = model.encode(r.text or "", add_bos=True, add_eos=True)
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.decoded == model.decode(ids)
+    encode, decode = piece_codec.encoder(documents.sparkSession, MODEL), piece_codec.decoder(documents.sparkSession, MODEL)
+    assert documents.filter("text is not null").select("text", decode(encode("text")).alias("t")).filter("t <> text").count() == 0
 
 
 def test_odd_and_unbroken_texts_equal_the_library():
