@@ -35,8 +35,8 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Double parse; unparsable text is null."""
-    return text.try_cast("double")
+    """Double parse of a header field; anything but a plain decimal number is null, ``NaN`` and ``5f`` included."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def file_name(path: Column) -> Column:
@@ -55,11 +55,6 @@ def subject_id(rec_id: Column) -> Column:
     return F.when(token.rlike(r"^[+-]?[0-9]+$"), token.try_cast("bigint"))
 
 
-def parse_vector(value: Column) -> Column:
-    """Comma-joined doubles to ``array<double>``; unparsable elements become null."""
-    return F.transform(F.split(value, ","), lambda x: x.try_cast("double"))
-
-
 def format_vector(arr: Column) -> Column:
     """``array<double>`` to comma-joined text that parses back to the same doubles.
 

@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnia.functions.columns import all_finite, parse_vector, subject_id
+from somnia.functions.columns import all_finite, subject_id
+from somnia.functions.vectors import with_vectors
 from somnia.sources.outcomes import read_outcomes
 
 FEATURE_CHANNELS = ("EEG", "ECG", "EMG")
@@ -26,43 +27,8 @@ FEATURE_CHANNELS = ("EEG", "ECG", "EMG")
 RESOLUTION = 250
 """Values per channel in the feature vector."""
 
-
-# DuckDB statements stating what some of these jobs return, over a view named
-# ``spectra_export``; the test suite compares the jobs with them.
-LATEST_PER_CHANNEL_SQL = """
-SELECT id AS recording_id, Channel AS channel,
-       list_transform(string_split(value, ','), lambda x: TRY_CAST(x AS DOUBLE)) AS log_power,
-       part_file, line_no
-FROM (SELECT *, row_number() OVER (PARTITION BY id, Channel ORDER BY part_file DESC, line_no DESC) AS rn
-      FROM spectra_export WHERE id IS NOT NULL)
-WHERE rn = 1
-"""
-
-FEATURE_LAYOUT_SQL = """
-WITH cur AS (""" + LATEST_PER_CHANNEL_SQL + """)
-SELECT channel, count(*) AS n_recordings, min(len(log_power)) AS min_length, max(len(log_power)) AS max_length
-FROM cur GROUP BY channel
-"""
-
-WITH_SUBJECT_ID_SQL = """
-SELECT DISTINCT id AS recording_id,
-       CASE WHEN regexp_full_match(trim(split_part(id, '-', 2)), '[+-]?[0-9]+')
-            THEN TRY_CAST(trim(split_part(id, '-', 2)) AS BIGINT) END AS subject_id
-FROM spectra_export WHERE id IS NOT NULL
-"""
-
-SUPERSEDED_LINES_SQL = """
-WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY id, Channel ORDER BY part_file DESC, line_no DESC) AS rn,
-         list_transform(string_split(value, ','), lambda x: TRY_CAST(x AS DOUBLE)) AS v
-  FROM spectra_export WHERE id IS NOT NULL)
-SELECT o.part_file, o.line_no, o.id AS recording_id, o.Channel AS channel,
-       len(o.v) = len(c.v) AND list_bool_and(list_transform(range(1, len(o.v) + 1),
-           lambda i: coalesce(o.v[i] = c.v[i] OR (isnan(o.v[i]) AND isnan(c.v[i])), o.v[i] IS NULL AND c.v[i] IS NULL)))
-         AS same_values
-FROM ranked o JOIN ranked c ON o.id = c.id AND o.Channel = c.Channel AND c.rn = 1
-WHERE o.rn > 1
-"""
+SPREAD = 32
+"""Keys that the recordings of one subject are spread over when they meet its outcomes."""
 
 
 def _line_order() -> Column:
@@ -71,8 +37,8 @@ def _line_order() -> Column:
 
 def read_periodogram_lines(export: DataFrame) -> DataFrame:
     """Every exported line with its vector parsed; nothing dropped or merged."""
-    return export.select(F.col("id").alias("recording_id"), F.col("Channel").alias("channel"),
-                         parse_vector(F.col("value")).alias("log_power"), "part_file", "line_no")
+    lines = export.select(F.col("id").alias("recording_id"), F.col("Channel").alias("channel"), F.col("value").alias("log_power"), "part_file", "line_no")
+    return with_vectors(lines, "log_power")
 
 
 def latest_per_channel(export: DataFrame) -> DataFrame:
@@ -80,9 +46,8 @@ def latest_per_channel(export: DataFrame) -> DataFrame:
     cur = (export.filter(F.col("id").isNotNull())
            .groupBy("id", "Channel")
            .agg(F.max_by(F.struct("value", "part_file", "line_no"), _line_order()).alias("c")))
-    return cur.select(F.col("id").alias("recording_id"), F.col("Channel").alias("channel"),
-                      parse_vector(F.col("c.value")).alias("log_power"),
-                      F.col("c.part_file").alias("part_file"), F.col("c.line_no").alias("line_no"))
+    return with_vectors(cur.select(F.col("id").alias("recording_id"), F.col("Channel").alias("channel"), F.col("c.value").alias("log_power"),
+                                   F.col("c.part_file").alias("part_file"), F.col("c.line_no").alias("line_no")), "log_power")
 
 
 def feature_layout(export: DataFrame) -> DataFrame:
@@ -107,14 +72,12 @@ def assemble_features(export: DataFrame, channels: Sequence[str] = FEATURE_CHANN
     for ch in channels:
         order = F.when(F.col("Channel") == ch, _line_order())
         picks.append(F.max_by(F.col("value"), order).alias(f"_v{len(picks)}"))
-    per_rec = export.filter(F.col("id").isNotNull()).groupBy("id").agg(*picks)
-    vecs = [parse_vector(F.col(f"_v{i}")) for i in range(len(channels))]
-    per_rec = per_rec.select(F.col("id").alias("recording_id"), *[v.alias(f"_p{i}") for i, v in enumerate(vecs)])
+    vectors = [f"_v{i}" for i in range(len(channels))]
+    per_rec = with_vectors(export.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("recording_id")).agg(*picks), *vectors)
     complete = F.lit(True)
-    for i in range(len(channels)):
-        complete = complete & F.coalesce(F.size(f"_p{i}") == resolution, F.lit(False))
-    return (per_rec.filter(complete)
-            .select("recording_id", F.concat(*[F.col(f"_p{i}") for i in range(len(channels))]).alias("features")))
+    for v in vectors:
+        complete = complete & F.coalesce(F.size(v) == resolution, F.lit(False))
+    return per_rec.filter(complete).select("recording_id", F.concat(*vectors).alias("features"))
 
 
 def with_subject_id(export: DataFrame) -> DataFrame:
@@ -131,10 +94,28 @@ def recording_features(export: DataFrame, channels: Sequence[str] = FEATURE_CHAN
             .filter(F.col("subject_id").isNotNull()))
 
 
+def outcomes_by_subject(outcomes: DataFrame) -> DataFrame:
+    """``subject_id, outcomes``: each subject's labels, null included, with how many rows have them."""
+    counts = read_outcomes(outcomes).filter("subject_id is not null").groupBy("subject_id", "label").agg(F.count("*").alias("copies"))
+    return counts.groupBy("subject_id").agg(F.collect_list(F.struct("label", "copies")).alias("outcomes"))
+
+
+def with_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row for each of a recording's distinct labels, with ``copies``; recordings without an outcome vanish.
+
+    A quality-control subject may own a large part of all recordings. Its recordings are spread over ``SPREAD`` keys,
+    each of which gets a copy of the subject's few labels, so no task has to take them all.
+    """
+    part = F.pmod(F.xxhash64("recording_id"), F.lit(SPREAD)).cast("int")
+    everywhere = outcomes_by_subject(outcomes).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return features.withColumn("_part", part).join(everywhere, ["subject_id", "_part"]) \
+        .select("recording_id", "subject_id", "features", F.explode("outcomes").alias("o")) \
+        .select("recording_id", "subject_id", "o.label", "features", "o.copies")
+
+
 def join_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Inner join on subject id; a subject's repeated outcome rows multiply its recordings."""
-    out = read_outcomes(outcomes)
-    return features.join(out, "subject_id").select("recording_id", "subject_id", "label", "features")
+    return expand_copies(with_outcomes(features, outcomes))
 
 
 def unlabelled_subjects(features: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -155,9 +136,7 @@ def labelled_keys(features: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def outcome_keys(features: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``labelled_keys`` together with the rows whose label is unknown."""
-    counts = read_outcomes(outcomes).groupBy("subject_id", "label").agg(F.count("*").alias("copies"))
-    finite = features.filter(all_finite(F.col("features")))
-    return finite.join(counts, "subject_id").select("recording_id", "subject_id", "label", "features", "copies")
+    return with_outcomes(features.filter(all_finite(F.col("features"))), outcomes)
 
 
 def expand_copies(keys: DataFrame) -> DataFrame:
@@ -174,7 +153,7 @@ def labelled_cohort(features: DataFrame, outcomes: DataFrame) -> DataFrame:
 def validate_spectra_export(export: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,
                             resolution: int = RESOLUTION) -> DataFrame:
     """Every exported line with ``valid`` and, if not, the first failed check as ``reason``."""
-    vec = parse_vector(F.col("value"))
+    vec = F.col("value")
     checks = [
         (F.col("id").isNull(), "missing recording id"),
         (subject_id(F.col("id")).isNull(), "no integer subject id in recording id"),
@@ -185,7 +164,8 @@ def validate_spectra_export(export: DataFrame, channels: Sequence[str] = FEATURE
     reason = F.lit(None).cast("string")
     for cond, text in reversed(checks):
         reason = F.when(F.coalesce(cond, F.lit(True)), F.lit(text)).otherwise(reason)
-    return export.select("part_file", "line_no", reason.alias("reason")) \
+    return with_vectors(export.select("part_file", "line_no", "id", "Channel", "value"), "value") \
+        .select("part_file", "line_no", reason.alias("reason")) \
         .withColumn("valid", F.col("reason").isNull()) \
         .select("part_file", "line_no", "valid", "reason")
 
@@ -215,7 +195,8 @@ def superseded_lines(export: DataFrame) -> DataFrame:
            .agg(F.max_by(F.struct("value", "part_file", "line_no"), _line_order()).alias("c")))
     joined = lines.join(cur, ["id", "Channel"])
     old = joined.filter(F.struct("part_file", "line_no") != F.struct("c.part_file", "c.line_no"))
-    a, b = parse_vector(F.col("value")), parse_vector(F.col("c.value"))
+    old = with_vectors(old.select("part_file", "line_no", "id", "Channel", "value", F.col("c.value").alias("current")), "value", "current")
+    a, b = F.col("value"), F.col("current")
     same = (F.size(a) == F.size(b)) & F.forall(
         F.zip_with(a, b, lambda x, y: (x == y) | (F.isnan(x) & F.isnan(y))
                    | (x.isNull() & y.isNull())),

@@ -41,20 +41,6 @@ _SIGNAL_FIELDS = {
     "samples_per_record": (216, 8),
 }
 
-# DuckDB statements stating what the listing jobs return over a view named ``edf_files``.
-SCAN_RECORDINGS_SQL = "SELECT path, length, modification_time FROM edf_files WHERE suffix(path, '.edf')"
-
-WITH_RECORDING_ID_SQL = """
-SELECT path, regexp_extract(path, '([^/]*)\\.edf$', 1) AS recording_id
-FROM edf_files WHERE suffix(path, '.edf')
-"""
-
-DUPLICATE_EDF_FILES_SQL = """
-WITH g AS (SELECT sha256(content) AS h, octet_length(content) AS n, count(*) AS n_copies, min(path) AS first_path
-           FROM edf_files GROUP BY ALL HAVING count(*) > 1)
-SELECT f.path, g.n_copies, g.first_path FROM edf_files f JOIN g ON sha256(f.content) = g.h AND octet_length(f.content) = g.n
-"""
-
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("modification_time", T.TimestampType(), False),

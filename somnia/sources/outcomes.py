@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# DuckDB statements stating what these jobs return over a view named ``cvd_outcomes``.
-READ_OUTCOMES_SQL = "SELECT nsrrid AS subject_id, any_cvd AS label FROM cvd_outcomes"
-
-OUTCOME_CONFLICTS_SQL = """
-SELECT nsrrid, count(*) AS n_rows, count(*) FILTER (WHERE any_cvd = 0) AS n_negative,
-       count(*) FILTER (WHERE any_cvd = 1) AS n_positive, count(*) FILTER (WHERE any_cvd IS NULL) AS n_unknown
-FROM cvd_outcomes GROUP BY nsrrid
-HAVING count(DISTINCT coalesce(CAST(any_cvd AS VARCHAR), 'null')) > 1
-"""
-
-
 def read_outcomes(outcomes: DataFrame) -> DataFrame:
     """``subject_id`` (``nsrrid``) and ``label`` (``any_cvd``, null kept); repeats kept.
 

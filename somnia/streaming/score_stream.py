@@ -15,12 +15,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from somnia.functions.vectors import number_lists
+
 EXPORT_SCHEMA = T.StructType([
     T.StructField("Channel", T.StringType()),
     T.StructField("value", T.StringType()),
@@ -46,15 +49,12 @@ def _state_schema(channels: Sequence[str]) -> T.StructType:
 
 
 def _parse(value: str | None, resolution: int) -> np.ndarray | None:
-    if value is None:
-        return None
-    try:
-        arr = np.array([float(x) for x in value.split(",")], dtype=np.float64)
-    except ValueError:
-        return None
-    if len(arr) != resolution or not np.isfinite(arr).all():
+    """The vector of a line, if it has ``resolution`` finite values."""
+    found = number_lists(pa.array([value], pa.string())).values
+    if len(found) != resolution or found.null_count:
         return None
-    return arr
+    arr = found.to_numpy()
+    return arr if np.isfinite(arr).all() else None
 
 
 def _scorer(channels: Sequence[str], resolution: int, intercept: float, beta: np.ndarray,

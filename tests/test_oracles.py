@@ -6,20 +6,18 @@ import os
 import duckdb
 import pytest
 
-from somnia.operators import cohort
-from somnia.plans import jobs
-from somnia.sources import edf, outcomes
+from somnia.plans import jobs, reference_sql
 
 CASES = {
-    "read_outcomes": outcomes.READ_OUTCOMES_SQL,
-    "outcome_conflicts": outcomes.OUTCOME_CONFLICTS_SQL,
-    "latest_per_channel": cohort.LATEST_PER_CHANNEL_SQL,
-    "feature_layout": cohort.FEATURE_LAYOUT_SQL,
-    "with_subject_id": cohort.WITH_SUBJECT_ID_SQL,
-    "superseded_lines": cohort.SUPERSEDED_LINES_SQL,
-    "scan_recordings": edf.SCAN_RECORDINGS_SQL,
-    "with_recording_id": edf.WITH_RECORDING_ID_SQL,
-    "duplicate_edf_files": edf.DUPLICATE_EDF_FILES_SQL,
+    "read_outcomes": reference_sql.READ_OUTCOMES_SQL,
+    "outcome_conflicts": reference_sql.OUTCOME_CONFLICTS_SQL,
+    "latest_per_channel": reference_sql.LATEST_PER_CHANNEL_SQL,
+    "feature_layout": reference_sql.FEATURE_LAYOUT_SQL,
+    "with_subject_id": reference_sql.WITH_SUBJECT_ID_SQL,
+    "superseded_lines": reference_sql.SUPERSEDED_LINES_SQL,
+    "scan_recordings": reference_sql.SCAN_RECORDINGS_SQL,
+    "with_recording_id": reference_sql.WITH_RECORDING_ID_SQL,
+    "duplicate_edf_files": reference_sql.DUPLICATE_EDF_FILES_SQL,
 }
 
 
