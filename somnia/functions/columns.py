@@ -7,6 +7,7 @@ callers stay inside whole-stage code generation.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,6 +68,11 @@ def all_finite(arr: Column) -> Column:
     return F.forall(arr, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(math.inf)))
 
 
+def vector(values: Sequence[float]) -> Column:
+    """A constant ``array<double>``. Written as text, it is one constant of the plan and not one for each value."""
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+
+
 def split_order_key(rec_id: Column, seed: int = 1738) -> Column:
     """Lowercase hex md5 of ``'<seed>:' || recording_id``; the split ranks rows by it."""
     return F.md5(F.concat(F.lit(f"{seed}:"), rec_id))

@@ -99,16 +99,25 @@ def _split_totals(table: DataFrame) -> DataFrame:
     return table.groupBy("split").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
 
 
+def ranked_scores(scored: DataFrame) -> DataFrame:
+    """Distinct scores per split with the rows of each class at them (``pos``, ``neg``) and above (``pos_above``, ``neg_above``)."""
+    table = _with_buckets(_score_table(scored), "threshold", ROC_BUCKETS)
+    return rows_before(table, {"pos_above": F.col("pos"), "neg_above": F.col("neg")},
+                       [F.col("threshold").desc()], F.col("_qb"), partition=["split"]).drop("_qb")
+
+
 def roc_curve(scored: DataFrame) -> DataFrame:
     """False- and true-positive rate at every distinct score per split, from (0, 0).
 
     A point at threshold ``t`` counts the rows scoring at least ``t``; tied scores
     form one point. Rates are null when the split lacks that class.
     """
-    table = _with_buckets(_score_table(scored), "threshold", ROC_BUCKETS)
-    ranked = rows_before(table, {"pos_above": F.col("pos"), "neg_above": F.col("neg")},
-                         [F.col("threshold").desc()], F.col("_qb"), partition=["split"])
-    totals = _split_totals(table)
+    return curve(ranked_scores(scored))
+
+
+def curve(ranked: DataFrame) -> DataFrame:
+    """``roc_curve`` from ``ranked_scores``."""
+    totals = _split_totals(ranked)
     pts = ranked.join(totals, "split").select(
         "split", "threshold",
         F.try_divide(F.col("neg_above") + F.col("neg"), F.col("N")).alias("fpr"),
@@ -119,9 +128,8 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     return pts.unionByName(start)
 
 
-def _auc_from_table(table: DataFrame, bucket: Column) -> DataFrame:
-    ranked = rows_before(table, {"pos_above": F.col("pos")}, [F.col("threshold").desc()], bucket,
-                         partition=["split"])
+def area(ranked: DataFrame) -> DataFrame:
+    """``roc_auc`` from ``ranked_scores``."""
     pairs = ranked.groupBy("split").agg(
         F.sum(F.col("neg") * (F.col("pos_above") + 0.5 * F.col("pos"))).alias("_won"),
         F.sum("pos").alias("n_positive"), F.sum("neg").alias("n_negative"))
@@ -138,8 +146,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     Equals the trapezoid area of ``roc_curve`` and the share of (positive,
     negative) pairs where the positive scores higher.
     """
-    table = _with_buckets(_score_table(scored), "threshold", ROC_BUCKETS)
-    return _auc_from_table(table, F.col("_qb"))
+    return area(ranked_scores(scored))
 
 
 def roc_auc_binned(scored: DataFrame, n_bins: int = AUC_BINS) -> DataFrame:
@@ -153,4 +160,4 @@ def roc_auc_binned(scored: DataFrame, n_bins: int = AUC_BINS) -> DataFrame:
     binned = (with_bin.groupBy("split", "_qb")
               .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
               .withColumn("threshold", -F.col("_qb")))
-    return _auc_from_table(binned, F.lit(0))
+    return area(rows_before(binned, {"pos_above": F.col("pos")}, [F.col("threshold").desc()], F.lit(0), partition=["split"]))

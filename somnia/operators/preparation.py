@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnia.functions.columns import split_order_key
+from somnia.functions.columns import split_order_key, vector
 from somnia.operators.ranking import hex_bucket, rows_before
 
 TEST_FRACTION = 0.25
@@ -80,7 +80,7 @@ def standardizer(keys: DataFrame) -> tuple[Column, DataFrame]:
 
 def scaling(features: Column, means: Sequence[float], deviations: Sequence[float]) -> Column:
     """``(features − means) / deviations`` per position, 0 where the deviation is 0."""
-    mean, std = (F.lit([float(v) for v in values]).cast("array<double>") for values in (means, deviations))
+    mean, std = vector(means), vector(deviations)
     return F.zip_with(F.zip_with(features, mean, lambda x, m: x - m), std,
                       lambda d, s: F.when(s == 0.0, F.lit(0.0)).otherwise(d / s))
 

@@ -3,14 +3,15 @@
 Objective per model: ``½‖β‖² + C·Σ wᵢ·(ln(1 + e^{zᵢ}) − yᵢ·zᵢ)`` with
 ``zᵢ = b + β·xᵢ`` and an unpenalised intercept ``b``.
 
-The training rows stay distributed. Each Newton iteration is one Spark pass:
-every task computes, for all models of the batch, the loss, gradient and
-Hessian over its rows (NumPy on Arrow batches). The partial sums of each model
-are added up in tasks of its own (tree sum), the last of which solves its Newton
-system, so only per-model ``(p+1)``-sized steps and gradients reach the driver.
-Models of one regularisation value are fitted together (one per fold), and those
-that have converged leave the passes; the grid is walked from small to large
-``C`` with warm starts, so each value converges in a few passes.
+The training rows stay distributed, and every pass over them serves all models of
+the batch (NumPy on Arrow batches). Models of one regularisation value are fitted
+together, one per fold. Their first pass adds up Hessians, which are inverted in tasks
+of their own. All further passes need gradients only, a few hundred numbers a model:
+quasi-Newton steps start from the inverse and learn from each step how it changes.
+
+The grid is walked from small to large ``C``. Coefficients change evenly with the
+logarithm of ``C``, so each value starts where the last two point to, and converges in
+a few passes. Models that have converged leave them.
 
 Where the training rows of a fold have one class only, the intercept has no finite
 optimum. Such a fold gets zero coefficients and the intercept
@@ -20,7 +21,7 @@ optimum. Such a fold gets zero coefficients and the intercept
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +38,10 @@ FAVOR_CVD_WEIGHTS = {0: 0.25, 1: 2.9}
 """Per-class weights of the 'favor_CVD' scheme (negative, positive)."""
 
 HESSIAN_BUDGET_BYTES = 256 << 20
-"""Cap on the Hessian bytes one pass returns per task; larger batches of models are split."""
+"""Cap on the Hessian bytes one pass returns per task, and the driver keeps; larger batches of models are split."""
+
+SCORED_TOGETHER = 128
+"""Models that one pass scores on their held-out rows."""
 
 ROWS_PER_PARTITION = 16384
 """Training rows per partition (about 100 MB of float64 features at 750 features)."""
@@ -47,8 +51,11 @@ MIN_ROWS_PER_PARTITION = 256
 
 TREE_FAN_IN = 16
 
-NEWTON_TOL = 1e-6
-MAX_NEWTON_ITER = 100
+STEP_TOL = 1e-6
+"""A model is done when its step is below this, relative to its largest coefficient; the step is still taken."""
+GRADIENT_PASSES = 15
+"""Passes after which models that have not converged get new Hessians."""
+MAX_PASSES = 300
 
 
 def class_weight_map(scheme: str | None, counts: dict[int, int]) -> dict[int, float]:
@@ -90,116 +97,156 @@ def class_weights(keys: DataFrame, schemes: Sequence[str] = ("None", "balanced",
 class PassResult:
     loss: np.ndarray          # (M,)
     grad: np.ndarray          # (M, p+1)
-    step: np.ndarray | None   # (M, p+1) Newton step, when the Hessian was formed
-    slope: np.ndarray | None  # (M,) directional derivative g·step
     held_correct: np.ndarray  # (M,)
     held_total: np.ndarray    # (M,)
-
-    def only(self, models: np.ndarray) -> PassResult:
-        return PassResult(*[None if v is None else v[models] for v in
-                            (self.loss, self.grad, self.step, self.slope, self.held_correct, self.held_total)])
+    inverse: np.ndarray | None = None  # (M, p+1, p+1) inverse Hessians of the objective
 
 
 def _partition_stats(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, folds: np.ndarray,
                      weights: np.ndarray, want_hessian: bool) -> Iterator[pa.RecordBatch]:
-    """Loss, gradient, Hessian (optional) and held-out hits of every model over one partition."""
+    """Sums of every model over one partition: loss, held-out hits, gradient and, if wanted, Hessian.
+
+    With Hessians there is a row for each model, otherwise one for all of them.
+    """
     m, q = coefs.shape
-    loss = np.zeros(m)
-    grad = np.zeros((m, q))
+    sums = np.zeros((m, 3 + q))
     hess = np.zeros((m, q, q)) if want_hessian else None
-    correct = np.zeros(m)
-    total = np.zeros(m)
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        feats = batch.column("scaled")
-        x = np.asarray(feats.values.to_numpy(zero_copy_only=False), dtype=np.float64).reshape(batch.num_rows, q - 1)
-        xa = np.empty((batch.num_rows, q))
-        xa[:, 0] = 1.0
-        xa[:, 1:] = x
-        y = np.asarray(batch.column("label").to_numpy(zero_copy_only=False), dtype=np.float64)
-        fold = np.asarray(batch.column("fold").to_numpy(zero_copy_only=False))
-        cnt = np.asarray(batch.column("fold_copies").to_numpy(zero_copy_only=False), dtype=np.float64)
+        xa = np.ones((batch.num_rows, q))
+        xa[:, 1:] = batch.column("scaled").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, q - 1)
+        y = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
+        fold = batch.column("fold").to_numpy(zero_copy_only=False)
+        cnt = batch.column("fold_copies").to_numpy(zero_copy_only=False).astype(np.float64)
         z = xa @ coefs.T                                   # (n, M)
-        in_train = fold[:, None] != folds[None, :]
-        sw = (cnt * weights[y.astype(np.int64)])[:, None] * in_train
+        held = fold[:, None] == folds[None, :]
+        sw = (cnt * weights[y.astype(np.int64)])[:, None] * ~held
         p = 0.5 * (1.0 + np.tanh(0.5 * z))
-        loss += (sw * (np.logaddexp(0.0, z) - y[:, None] * z)).sum(axis=0)
-        grad += (sw * (p - y[:, None])).T @ xa
+        sums[:, 0] += (sw * (np.logaddexp(0.0, z) - y[:, None] * z)).sum(axis=0)
+        sums[:, 1] += cnt @ (((z > 0) == (y[:, None] > 0.5)) & held)
+        sums[:, 2] += cnt @ held
+        sums[:, 3:] += (sw * (p - y[:, None])).T @ xa
         if want_hessian:
             d = sw * p * (1.0 - p)
             for j in range(m):
                 hess[j] += xa.T @ (xa * d[:, j:j + 1])
-        held = ~in_train
-        hit = ((z > 0) == (y[:, None] > 0.5)) & held
-        correct += (cnt[:, None] * hit).sum(axis=0)
-        total += (cnt[:, None] * held).sum(axis=0)
-    blobs = [np.concatenate([[loss[j], correct[j], total[j]], grad[j], hess[j].ravel() if want_hessian else []]).tobytes()
-             for j in range(m)]
+    blobs = [np.concatenate([sums[j], hess[j].ravel()]).tobytes() for j in range(m)] if want_hessian else [sums.tobytes()]
     part = TaskContext.get().partitionId()
-    yield pa.RecordBatch.from_arrays([pa.array(range(m), pa.int32()), pa.array([part] * m, pa.int32()), pa.array(blobs, pa.binary())],
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(blobs)), pa.int32()), pa.array([part] * len(blobs), pa.int32()), pa.array(blobs, pa.binary())],
                                      names=["model", "part", "blob"])
 
 
-def _added(table: pa.Table) -> np.ndarray:
-    total = None
-    for b in table["blob"]:
-        v = np.frombuffer(b.as_buffer(), dtype=np.float64)
-        total = v.copy() if total is None else total + v
+def _added(blobs: Iterable[bytes]) -> np.ndarray:
+    total = 0.0
+    for b in blobs:
+        total = total + np.frombuffer(b, dtype=np.float64)
     return total
 
 
 def _add(table: pa.Table) -> pa.Table:
     """One row for the partial sums of a model."""
-    return table.slice(0, 1).set_column(2, "blob", pa.array([_added(table).tobytes()], pa.binary()))
+    return table.slice(0, 1).set_column(2, "blob", pa.array([_added(table["blob"].to_pylist()).tobytes()], pa.binary()))
+
+
+def _tree_sum(partial: DataFrame, n_parts: int, last: int) -> DataFrame:
+    """Add partial sums in groups until at most ``last`` parts remain."""
+    while n_parts > last:
+        n_parts = math.ceil(n_parts / TREE_FAN_IN)
+        partial = partial.withColumn("part", F.floor(F.col("part") / TREE_FAN_IN).cast("int")) \
+            .groupBy("model", "part").applyInArrow(_add, partial.schema)
+    return partial
 
 
 def _run_pass(rows: DataFrame, n_parts: int, coefs: np.ndarray, folds: np.ndarray,
-              weights: np.ndarray, want_hessian: bool, c: np.ndarray | None = None) -> PassResult:
-    """One distributed pass: sums per partition and model, then a tree sum and (with
-    Hessians) the Newton solve per model; only O(models·features) numbers are collected."""
+              weights: np.ndarray, c: np.ndarray | None = None) -> PassResult:
+    """One distributed pass at ``coefs``; with ``c`` also the inverse Hessians of the objectives.
+
+    The driver gets a gradient per model from at most ``TREE_FAN_IN`` tasks, or one inverse per model.
+    """
     m, q = coefs.shape
+    hessians = c is not None
+    partial = rows.mapInArrow(lambda it: _partition_stats(it, coefs, folds, weights, hessians), "model int, part int, blob binary")
+    partial = _tree_sum(partial, n_parts, TREE_FAN_IN)
+    if not hessians:
+        total = _added(r["blob"] for r in partial.collect()).reshape(m, 3 + q)
+        return PassResult(total[:, 0], total[:, 3:], total[:, 1], total[:, 2])
 
     def finish(table: pa.Table) -> pa.Table:
-        total = _added(table)
-        if want_hessian:
-            j = table["model"][0].as_py()
-            grad, hess = total[3:3 + q], total[3 + q:].reshape(q, q)
-            step, slope = _newton_step(coefs[j], c[j], grad, hess)
-            total = np.concatenate([total[:3 + q], step, [slope]])
+        total = _added(table["blob"].to_pylist())
+        h = c[table["model"][0].as_py()] * total[3 + q:].reshape(q, q)
+        h[np.arange(1, q), np.arange(1, q)] += 1.0
+        h[0, 0] += 1e-12 * max(1.0, h[0, 0])
+        total[3 + q:] = np.linalg.inv(h).ravel()
         return table.slice(0, 1).set_column(2, "blob", pa.array([total.tobytes()], pa.binary()))
 
-    schema = "model int, part int, blob binary"
-    partial = rows.mapInArrow(lambda it: _partition_stats(it, coefs, folds, weights, want_hessian), schema)
-    level = n_parts
-    while level > TREE_FAN_IN:
-        level = math.ceil(level / TREE_FAN_IN)
-        partial = partial.withColumn("part", F.floor(F.col("part") / TREE_FAN_IN).cast("int")) \
-            .groupBy("model", "part").applyInArrow(_add, schema)
-    found = partial.groupBy("model").applyInArrow(finish, schema).collect()
+    found = partial.groupBy("model").applyInArrow(finish, partial.schema).collect()
     total = np.stack([np.frombuffer(r["blob"], dtype=np.float64) for r in sorted(found, key=lambda r: r["model"])])
-    return PassResult(total[:, 0], total[:, 3:3 + q], total[:, 3 + q:3 + 2 * q] if want_hessian else None,
-                      total[:, -1] if want_hessian else None, total[:, 1], total[:, 2])
+    return PassResult(total[:, 0], total[:, 3:3 + q], total[:, 1], total[:, 2], total[:, 3 + q:].reshape(m, q, q))
 
 
 # ---------------------------------------------------------------- the solver
 
-def _objective(coefs: np.ndarray, c: np.ndarray, loss: np.ndarray) -> np.ndarray:
-    return 0.5 * (coefs[:, 1:] ** 2).sum(axis=1) + c * loss
-
-
-def _newton_step(coefs: np.ndarray, c: float, grad: np.ndarray, hess: np.ndarray) -> tuple[np.ndarray, float]:
-    """The step of one model, and the slope of its objective along it."""
-    reg = np.ones(len(coefs))
-    reg[0] = 0.0
-    g = c * grad + reg * coefs
-    h = c * hess + np.diag(reg)
-    h[0, 0] += 1e-12 * max(1.0, h[0, 0])
-    try:
-        step = np.linalg.solve(h, g)
-    except np.linalg.LinAlgError:
-        step = np.linalg.lstsq(h, g, rcond=None)[0]
-    return step, float(g @ step)
+class _Curvature:
+    """The inverse Hessian of one model, corrected by the last steps and the changes of gradient along them."""
+
+    def __init__(self, inverse: np.ndarray):
+        self.inverse, self.seen = inverse, []
+
+    def learn(self, step: np.ndarray, change: np.ndarray) -> None:
+        if step @ change > 0:
+            self.seen = [*self.seen[-9:], (step, change, 1.0 / (step @ change))]
+
+    def solve(self, grad: np.ndarray) -> np.ndarray:
+        """The step that would bring ``grad`` to zero."""
+        v, parts = grad, []
+        for step, change, scale in reversed(self.seen):
+            parts.append(scale * (step @ v))
+            v = v - parts[-1] * change
+        v = self.inverse @ v
+        for (step, change, scale), part in zip(self.seen, reversed(parts)):
+            v = v + (part - scale * (change @ v)) * step
+        return v
+
+
+def _minimised(rows: DataFrame, n_parts: int, start: np.ndarray, folds: np.ndarray, weights: np.ndarray, c: float) -> np.ndarray:
+    """The models of all ``folds`` at one ``c``, from ``start``. A model that does not converge is an error."""
+    coefs, at = start.copy(), np.arange(len(start))
+
+    def evaluated(points: np.ndarray, models: np.ndarray, hessians: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """Objective and gradient of ``models``, one at each point."""
+        res = _run_pass(rows, n_parts, points, folds[models], weights, np.full(len(points), c) if hessians else None)
+        flat = points.copy()
+        flat[:, 0] = 0.0
+        return 0.5 * (flat ** 2).sum(axis=1) + c * res.loss, c * res.grad + flat, res.inverse
+
+    for turn in range(MAX_PASSES):
+        if turn % GRADIENT_PASSES == 0:
+            obj, grad, inverse = evaluated(coefs[at], at, hessians=True)
+            curved = [_Curvature(i) for i in inverse]
+        steps = np.stack([k.solve(g) for k, g in zip(curved, grad)])
+        near = np.abs(steps).max(axis=1) <= STEP_TOL * np.maximum(1.0, np.abs(coefs[at]).max(axis=1))
+        coefs[at[near]] -= steps[near]
+        at, steps, obj, grad = at[~near], steps[~near], obj[~near], grad[~near]
+        curved = [k for k, done in zip(curved, near) if not done]
+        if not len(at):
+            return coefs
+        slope = (steps * grad).sum(axis=1)
+        trial = coefs[at] - steps
+        new_obj, new_grad, _ = evaluated(trial, at)
+        bad = np.flatnonzero(~(new_obj <= obj - 1e-4 * slope + 1e-12 * np.abs(obj)))
+        if len(bad):  # try all shorter steps in one pass, and take the longest that helps
+            shorter = 0.5 ** np.arange(1, 21)
+            tries = np.concatenate([coefs[at[bad]] - a * steps[bad] for a in shorter])
+            objs, grads, _ = evaluated(tries, np.tile(at[bad], len(shorter)))
+            for k, j in enumerate(bad):
+                good = np.flatnonzero(objs[k::len(bad)] <= obj[j] - 1e-4 * shorter * slope[j] + 1e-12 * abs(obj[j]))
+                i = (good[0] if len(good) else len(shorter) - 1) * len(bad) + k
+                trial[j], new_obj[j], new_grad[j] = tries[i], objs[i], grads[i]
+        for k, step, change in zip(curved, trial - coefs[at], new_grad - grad):
+            k.learn(step, change)
+        coefs[at], obj, grad = trial, new_obj, new_grad
+    raise RuntimeError(f"no convergence for C = {c} in folds {folds[at].tolist()}")
 
 
 def _one_class_folds(rows: DataFrame, folds: Sequence[int]) -> dict[int, float]:
@@ -216,85 +263,39 @@ def _one_class_folds(rows: DataFrame, folds: Sequence[int]) -> dict[int, float]:
 
 def fit_path(rows: DataFrame, folds: Sequence[int], cs: Sequence[float], class_w: dict[int, float],
              n_features: int, n_parts: int) -> list[dict]:
-    """Fit one model per (fold, C); models of one C are fitted together, warm-started.
+    """Fit one model per (fold, C).
 
     ``rows`` holds ``scaled``, ``label``, ``fold`` and ``fold_copies``; a model of
     fold ``f`` trains on rows with ``fold != f`` and is scored on fold ``f``
     (use fold -1 to train on every row). Returns dicts with ``fold``, ``c``,
     ``accuracy``, ``intercept`` and ``coefficients``.
-
-    Held-out accuracy of a solution is read from the first pass of the next C,
-    which starts from that same point, so scoring costs no extra pass.
     """
     q = n_features + 1
     constant = _one_class_folds(rows, folds)
-    folds_arr = np.asarray([f for f in folds if f not in constant], dtype=np.int64)
     weights = np.array([class_w.get(0, 1.0), class_w.get(1, 1.0)])
+    grid = sorted({float(v) for v in cs})
+    fixed = np.zeros((len(constant), q))
+    fixed[:, 0] = list(constant.values())
+    solved = [(f, c, b) for c in grid for f, b in zip(constant, fixed)]
+    fitted = np.asarray([f for f in folds if f not in constant], dtype=np.int64)
     max_models = max(1, HESSIAN_BUDGET_BYTES // (8 * q * q))
-    grid = sorted(float(v) for v in cs)
+    for group in np.split(fitted, range(max_models, len(fitted), max_models)):
+        path = [np.zeros((len(group), q))]
+        for k, c in enumerate(grid if len(group) else []):
+            start = path[-1]
+            if k > 1:
+                start = start + math.log(c / grid[k - 1]) / math.log(grid[k - 1] / grid[k - 2]) * (path[-1] - path[-2])
+            path.append(_minimised(rows, n_parts, start, group, weights, c))
+            solved += [(int(f), c, b) for f, b in zip(group, path[-1])]
     results = []
-    if constant:
-        fixed = np.zeros((len(constant), q))
-        fixed[:, 0] = list(constant.values())
-        held = _run_pass(rows, n_parts, fixed, np.array(list(constant)), weights, False)
-        results = [{"fold": f, "c": c_val, "accuracy": float(held.held_correct[j] / held.held_total[j]) if held.held_total[j] else math.nan,
-                    "intercept": b, "coefficients": [0.0] * n_features}
-                   for j, (f, b) in enumerate(constant.items()) for c_val in grid]
-    for start in range(0, len(folds_arr), max_models):
-        group = folds_arr[start:start + max_models]
-        coefs = np.zeros((len(group), q))
-        solved = []
-        for k, c_val in enumerate(grid):
-            c = np.full(len(group), c_val)
-            coefs, first = _newton(rows, n_parts, coefs, group, weights, c)
-            if k > 0:
-                solved[-1]["held"] = first
-            solved.append({"c": c_val, "coefs": coefs, "held": None})
-        solved[-1]["held"] = _run_pass(rows, n_parts, coefs, group, weights, False)
-        for item in solved:
-            held = item["held"]
-            acc = np.where(held.held_total > 0, held.held_correct / np.maximum(held.held_total, 1), np.nan)
-            for j, f in enumerate(group):
-                results.append({"fold": int(f), "c": item["c"], "accuracy": float(acc[j]),
-                                "intercept": float(item["coefs"][j, 0]),
-                                "coefficients": item["coefs"][j, 1:].tolist()})
+    for i in range(0, len(solved), SCORED_TOGETHER):
+        part = solved[i:i + SCORED_TOGETHER]
+        held = _run_pass(rows, n_parts, np.stack([b for *_, b in part]), np.array([f for f, *_ in part]), weights)
+        results += [{"fold": f, "c": c, "accuracy": float(hits / n) if n else math.nan, "intercept": float(b[0]), "coefficients": b[1:].tolist()}
+                    for (f, c, b), hits, n in zip(part, held.held_correct, held.held_total)]
     return results
 
 
-def _newton(rows: DataFrame, n_parts: int, coefs: np.ndarray, folds: np.ndarray,
-            weights: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, PassResult]:
-    """Damped Newton from ``coefs``; returns the solution and the pass at the start point.
-
-    Once a model's step is below ``NEWTON_TOL`` relative to its coefficients, the
-    step is applied and the model is done: with quadratic convergence the error
-    left is of the order of the squared step. A model that does not get there
-    within ``MAX_NEWTON_ITER`` steps is an error.
-    """
-    res = first = _run_pass(rows, n_parts, coefs, folds, weights, True, c)
-    coefs, at = coefs.copy(), np.arange(len(coefs))
-    for _ in range(MAX_NEWTON_ITER):
-        near = np.abs(res.step).max(axis=1) <= NEWTON_TOL * np.maximum(1.0, np.abs(coefs[at]).max(axis=1))
-        coefs[at[near]] -= res.step[near]
-        at, res = at[~near], res.only(~near)
-        if not len(at):
-            return coefs, first
-        obj = _objective(coefs[at], c[at], res.loss)
-        trial = coefs[at] - res.step
-        new = _run_pass(rows, n_parts, trial, folds[at], weights, True, c[at])
-        bad = np.flatnonzero(~(_objective(trial, c[at], new.loss) <= obj - 1e-4 * res.slope + 1e-12 * np.abs(obj)))
-        if len(bad):
-            shorter = 0.5 ** np.arange(1, 21)
-            tries = np.concatenate([coefs[at[bad]] - a * res.step[bad] for a in shorter])
-            loss = _run_pass(rows, n_parts, tries, np.tile(folds[at[bad]], len(shorter)), weights, False).loss
-            objs = _objective(tries, np.tile(c[at[bad]], len(shorter)), loss).reshape(len(shorter), -1)
-            for k, j in enumerate(bad):
-                good = np.flatnonzero(objs[:, k] <= obj[j] - 1e-4 * shorter * res.slope[j] + 1e-12 * abs(obj[j]))
-                trial[j] = coefs[at[j]] - (shorter[good[0]] if len(good) else 0.0) * res.step[j]
-            new = _run_pass(rows, n_parts, trial, folds[at], weights, True, c[at])
-        coefs[at], res = trial, new
-    raise RuntimeError(f"no convergence for C = {c[at].tolist()} in folds {folds[at].tolist()}")
-
-
 def training_rows(fold_rows: DataFrame) -> tuple[DataFrame, int, int]:
     """Persist the training rows in partitions of bounded size; return them, their
     partition count and the feature count."""
@@ -323,12 +324,7 @@ def principal_axes(rows: DataFrame, n_features: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([TaskContext.get().partitionId()], pa.int32()),
                                           pa.array([total.tobytes()], pa.binary())], names=["model", "part", "blob"])
 
-    schema = "model int, part int, blob binary"
-    sums = rows.select("scaled").mapInArrow(products, schema)
-    level = rows.rdd.getNumPartitions()
-    while level > 1:
-        level = math.ceil(level / TREE_FAN_IN)
-        sums = sums.withColumn("part", F.floor(F.col("part") / TREE_FAN_IN).cast("int")).groupBy("part").applyInArrow(_add, schema)
+    sums = _tree_sum(rows.select("scaled").mapInArrow(products, "model int, part int, blob binary"), rows.rdd.getNumPartitions(), 1)
     total = np.frombuffer(sums.first()["blob"], dtype=np.float64).reshape(n_features, n_features)
     size, axes = np.linalg.eigh(total)
     return axes[:, size > 1e-14 * max(size[-1], 1e-300)]

@@ -228,11 +228,13 @@ def predict(spark, d):
 
 
 def _classify(spark, c: cohort_job.Cohort, scheme: str | None = None, n_folds: int = 10) -> DataFrame:
-    """Train, write the test rows' confusion table, and summarise both splits."""
+    """Train and summarise both splits. The path, the model and the evaluation of the test rows are written."""
     model = training_job.cross_validate(c, scheme, n_folds)
-    report = training_job.evaluation_report(c, model)
-    _write_reports(spark, "classification", test_confusion=report.confusion, test_roc=report.roc, test_auc=report.auc)
-    return training_job.classification_summary(c, model)
+    scored = materialize.checkpointed(training_job.predict(c, model))
+    report = training_job.evaluation_report(scored)
+    _write_reports(spark, "classification", path=model.path, model=model.model,
+                   test_confusion=report.confusion, test_roc=report.roc, test_auc=report.auc)
+    return training_job.classification_summary(scored)
 
 
 def classify_cohort(spark, d):
@@ -253,7 +255,8 @@ def classify_cohort_100_folds(spark, d):
 
 def evaluation_report(spark, d):
     c = _cohort(spark, d)
-    report = training_job.evaluation_report(c, training_job.cross_validate(c), "test")
+    scored = materialize.checkpointed(training_job.predict(c, training_job.cross_validate(c)))
+    report = training_job.evaluation_report(scored, "test")
     _write_reports(spark, "evaluation", roc=report.roc, auc=report.auc)
     return report.confusion
 
@@ -380,6 +383,7 @@ def extract_features(spark, d):
     run = feature_job.extract_features(_files(spark, d), _conf(spark, d), f"{work}/staging", f"{work}/csv")
     run.quarantine.write.parquet(f"{work}/invalid_files")
     run.preview.write.parquet(f"{work}/preview")
+    spark.createDataFrame([(run.n_rows,)], "n_rows bigint").write.parquet(f"{work}/row_count")
     return run.csv_rows
 
 

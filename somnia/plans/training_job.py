@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnia.functions.columns import all_finite, dot, sigmoid
+from somnia.functions.columns import all_finite, dot, sigmoid, vector
 from somnia.operators import cohort, metrics, preparation, spectral, training
 from somnia.plans.cohort_job import Cohort
 from somnia.plans.materialize import checkpointed
@@ -28,9 +28,8 @@ class TrainedModel:
     coefficients: np.ndarray
 
     def margin(self, features: str = "scaled"):
-        """``intercept + β·features`` as a column; β is inlined (one value per feature)."""
-        beta = F.lit([float(v) for v in self.coefficients]).cast("array<double>")
-        return F.lit(self.intercept) + dot(F.col(features), beta)
+        """``intercept + β·features`` as a column."""
+        return F.lit(self.intercept) + dot(F.col(features), vector(self.coefficients))
 
 
 def cross_validate(c: Cohort, scheme: str | None = None, n_folds: int = 10,
@@ -61,12 +60,9 @@ def predict(c: Cohort, model: TrainedModel) -> DataFrame:
     return scored.select("recording_id", "split", "label", "probability", "prediction")
 
 
-def classification_summary(c: Cohort, model: TrainedModel) -> DataFrame:
-    """Exact label counts and accuracy of the averaged model per split."""
-    scored = metrics.score(c.rows, model.margin())
-    counts = metrics.class_counts(scored)
-    acc = metrics.accuracy(scored).select("split", "accuracy")
-    return counts.join(acc, "split").select("split", "n_negative", "n_positive", "accuracy")
+def classification_summary(scored: DataFrame) -> DataFrame:
+    """Exact label counts and accuracy per split, from the rows of ``predict``."""
+    return metrics.class_counts(scored).join(metrics.accuracy(scored), "split").select("split", "n_negative", "n_positive", "accuracy")
 
 
 @dataclass
@@ -76,12 +72,12 @@ class Evaluation:
     auc: DataFrame
 
 
-def evaluation_report(c: Cohort, model: TrainedModel, split: str = "test") -> Evaluation:
-    """Confusion rates, ROC points and AUC of the model on one split."""
+def evaluation_report(scored: DataFrame, split: str = "test") -> Evaluation:
+    """Confusion rates, ROC points and AUC of the model on one split, from the rows of ``predict``."""
     low = preparation.check_split_name(split)
-    scored = metrics.score(c.rows.filter(F.col("split") == low), model.margin())
-    counts = metrics.confusion_counts(scored, splits=(low,))
-    return Evaluation(metrics.confusion_rates(counts), metrics.roc_curve(scored), metrics.roc_auc(scored))
+    own = scored.filter(F.col("split") == low)
+    ranked = checkpointed(metrics.ranked_scores(own))
+    return Evaluation(metrics.confusion_rates(metrics.confusion_counts(own, splits=(low,))), metrics.curve(ranked), metrics.area(ranked))
 
 
 @dataclass
@@ -144,7 +140,7 @@ def diagnose(spectra: DataFrame, model: DataFrame, channels: Sequence[str] = coh
     vectors = [F.first(F.when(F.col("channel") == ch, F.col("log_power")), ignorenulls=True) for ch in channels]
     files = spectra.groupBy("path", "recording_id").agg(F.concat(*vectors).alias("features"))
     scaled = preparation.scaling(F.when(all_finite(F.col("features")), F.col("features")), m["means"], m["deviations"])
-    z = F.lit(m["intercept"]) + dot(F.col("scaled"), F.lit(m["coefficients"]).cast("array<double>"))
+    z = F.lit(m["intercept"]) + dot(F.col("scaled"), vector(m["coefficients"]))
     return metrics.score(files.withColumn("scaled", scaled), z).select("path", "recording_id", "probability", "prediction")
 
 
@@ -166,7 +162,7 @@ def cross_validate_by_subject(keys: DataFrame, n_folds: int = 10, c_value: float
         scaled, _ = preparation.standardizer(others)
         fitted = training.fit(others.select(scaled.alias("scaled"), "label", "fold", F.col("copies").alias("fold_copies")),
                               [-1], [c_value], {0: 1.0, 1: 1.0})[0]
-        z = F.lit(fitted["intercept"]) + dot(scaled, F.lit(fitted["coefficients"]).cast("array<double>"))
+        z = F.lit(fitted["intercept"]) + dot(scaled, vector(fitted["coefficients"]))
         probability = F.when(F.col("fold") == f, sigmoid(z)).otherwise(probability)
     scored = rows.withColumn("probability", probability)
     return cohort.expand_copies(scored).select("recording_id", "subject_id", "label", "fold", "probability")
