@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -24,12 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^"'>]|"[^"]*"|'[^']*')*/>"""
-                   r"""|<(script|style|noscript|template|textarea|svg|title)\b(?:[^"'>]|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
-                   r"""|<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<""", re.I | re.S)
+ATTRIBUTES = r"""((?:[^<>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)"""
+"""Quotes count only after an equals sign, as in ``alt=don't``."""
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/<>]*+){ATTRIBUTES}>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
+HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "noscript", "template", "textarea", "svg", "title")}
+"""Elements that are skipped up to their end."""
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr area img input picture source".split())
 """Elements within a line of text."""
+CONTROLS = set("button label meter output progress select".split())
+"""Elements within a line whose own text may not belong to it."""
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 """Elements without an end."""
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -40,64 +44,80 @@ FIT_PAGES = 2_000
 
 
 class Node:
-    __slots__ = ("names", "parent", "own", "linked", "tag", "parts")
+    __slots__ = ("names", "parent", "own", "linked", "tag")
 
     def __init__(self, tag: str, names: list[str], parent: int):
         self.tag, self.names, self.parent = tag, names, parent
         self.own = self.linked = 0
-        self.parts: list[str] = []
 
 
-def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
-    """The block elements, parents first, and the text blocks in page order with their elements."""
-    nodes, blocks = [Node("", [], -1)], []
-    at, links = 0, 0
-    open_text: list[str] = []
-
-    def close_block() -> None:
-        text = " ".join(unescape("".join(open_text)).split())
-        open_text.clear()
-        if text:
-            blocks.append((at, text))
-
-    for m in TOKEN.finditer(page):
-        tag = m[3]
+def parse(page: str) -> tuple[list[Node], list[list[tuple[int, str]]]]:
+    """The elements, parents first, and the text blocks in page order: each a list of pieces with their elements."""
+    nodes: list[Node] = [Node("", [], -1)]
+    blocks: list[list[tuple[int, str]]] = [[]]
+    at = links = place = 0
+    end = page.rfind(">") + 1  # no tag can begin behind it
+    opened: dict[str, int] = defaultdict(int)
+
+    def add(text: str) -> None:
+        blocks[-1].append((at, text))
+        nodes[at].own += len(text)
+        if links:
+            nodes[at].linked += len(text)
+
+    def leave() -> None:
+        nonlocal at
+        opened[nodes[at].tag] -= 1
+        at = nodes[at].parent
+
+    while place < end:
+        m = TOKEN.match(page, place, end)
+        place = m.end()
+        tag = m[2]
         if tag is None:
-            text = m[0]
-            if m[1] is None and (text[0] != "<" or text == "<"):
-                open_text.append(text)
-                size = len(text)
-                nodes[at].own += size
-                if links:
-                    nodes[at].linked += size
+            if m[0][0] != "<" or m[0] == "<":
+                add(m[0])
             continue
         tag = tag.lower()
+        if tag in HIDDEN and not m[1] and not (tag == "svg" and m[3].endswith("/")):
+            closed = HIDDEN[tag].search(page, place)
+            place = closed.end() if closed else len(page)
+        if tag in HIDDEN:
+            continue
         if tag in INLINE or tag == "br":
             if tag == "a":
-                links = 0 if m[2] else 1
+                links = 0 if m[1] else 1
             elif tag == "br":
-                open_text.append(" ")
+                blocks[-1].append((at, " "))
             continue
-        close_block()
-        if m[2]:
-            up = at
-            while up > 0 and nodes[up].tag != tag:
-                up = nodes[up].parent
-            at = nodes[up].parent if up > 0 else at
+        if tag not in CONTROLS and blocks[-1]:
+            blocks.append([])
+        if m[1]:
+            if opened[tag]:
+                while nodes[at].tag != tag:
+                    leave()
+                leave()
         else:
             ends = CLOSES.get(tag)
-            if ends or tag not in VOID:
+            if ends or tag not in VOID and tag not in CONTROLS:
                 while at > 0 and (nodes[at].tag in ends if ends else nodes[at].tag == "p"):
-                    at = nodes[at].parent
+                    leave()
             if tag not in VOID:
-                names = [w for found in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w] if m[4] else []
+                names = [w for found in NAMES.findall(m[3]) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w] if m[3] else []
                 nodes.append(Node(tag, names, at))
                 at = len(nodes) - 1
+                opened[tag] += 1
                 links = 0
-    close_block()
+    if place < len(page):
+        add(page[place:])
     return nodes, blocks
 
 
+def _plain(pieces: Iterable[str]) -> str:
+    """The text of a block, with character references decoded and white space as single spaces."""
+    return " ".join(unescape("".join(pieces)).split())
+
+
 def features(node: Node) -> list[str]:
     """What an element looks like: its tag, the words of its class and id, its text and how much of that is links."""
     size = f"text {min(max(len(str(node.own)), 2), 4)}" if node.own else "text 0"
@@ -120,8 +140,10 @@ def label_nodes(page: str, text: str) -> tuple[list[Node], list[int | None]]:
     nodes, blocks = parse(page)
     wanted = {" ".join(b.split()) for b in text.split("\n\n")}
     seen: list[list[int]] = [[0, 0] for _ in nodes]
-    for at, block in blocks:
-        seen[at][block in wanted] += len(block)
+    for block in blocks:
+        for at in {at for at, _ in block}:
+            own = _plain(text for i, text in block if i == at)
+            seen[at][own in wanted] += len(own)
     for i in range(len(nodes) - 1, 0, -1):
         for k in (0, 1):
             seen[nodes[i].parent][k] += seen[i][k]
@@ -173,7 +195,7 @@ def marginals(nodes: list[Node], model: PageModel) -> list[float]:
 def main_text(page: str | None, model: PageModel) -> str:
     nodes, blocks = parse(page or "")
     chance = marginals(nodes, model)
-    return "\n\n".join(text for at, text in blocks if chance[at] > 0.5)
+    return "\n\n".join(filter(None, (_plain(text for at, text in block if chance[at] > 0.5) for block in blocks)))
 
 
 def extractor(spark: SparkSession, labelled: DataFrame):

@@ -123,7 +123,7 @@ def mix(documents: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: int
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """Every document as often as the mix takes it. Columns stay as they are."""
-    copies = mix(documents).groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    taken = documents.join(copies.filter("_copies > 0"), documents["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.select(*[documents[c] for c in documents.columns], F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))) \
-        .drop("col")
+    copies = mix(documents).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).filter("copies > 0")
+    whole = documents.select(F.col("doc_id").alias("id"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    taken = whole.join(copies, whole["id"].eqNullSafe(copies["doc_id"]))
+    return taken.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 START, END = r"(?<![0-9A-Za-z-]|[0-9]\.)", "(?:(?=[Tt][0-9])|(?![0-9A-Za-z]|[.-][0-9]))"
 """A value may follow a full stop, but not one within a number; a time may follow a date."""
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+"""A name is only looked for where one can begin, so that long unbroken text is read once."""
 YEAR_FIRST = "[0-9]{4}(?:-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}"
 DAY_FIRST = r"[0-9]{1,2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/|\.[0-9]{1,2}\.)[0-9]{4}"
 ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"

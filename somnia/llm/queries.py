@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,12 @@ def score_document_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pseudonymise_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The documents with personal numbers and dates replaced; the setting ``spark.somnia.pseudonymKey`` holds the secret."""
-    return pseudonyms.pseudonymised(table(spark, tables, "documents"), spark.conf.get("spark.somnia.pseudonymKey", "no secret is set"))
+    """The documents with personal numbers and dates replaced.
+
+    The setting ``spark.somnia.pseudonymKey`` holds the secret. Where it is not set, each run draws its own, and only
+    the documents of that run stay linked.
+    """
+    return pseudonyms.pseudonymised(table(spark, tables, "documents"), spark.conf.get("spark.somnia.pseudonymKey", None) or secrets.token_hex(32))
 
 
 def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

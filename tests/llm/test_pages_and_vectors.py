@@ -1,3 +1,6 @@
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from somnia.llm import main_text, vector_search
@@ -21,7 +24,25 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
 
 def test_text_after_an_empty_drawing_stays():
     page = "<p>one <svg class='a>b' width='9'/>two</p><svg viewBox=\"0 0 1 1\"><text>drawn</text></svg><p>three<svg/></p><p>four</p>"
-    assert [text for _, text in main_text.parse(page)[1]] == ["one two", "three", "four"]
+    assert _blocks(page) == ["one two", "three", "four"]
+
+
+def _blocks(page):
+    return [t for t in (main_text._plain(text for _, text in block) for block in main_text.parse(page)[1]) if t]
+
+
+def test_images_fields_and_odd_quotes_leave_a_paragraph_whole():
+    assert _blocks("<p>one <img src=x alt=don't> two</p><p>it's <input value='a>b'> three</p>") == ["one two", "it's three"]
+    assert _blocks("<p>1 < 2 and <b class=x>3 > 2</b> &lt;ok&gt;") == ["1 < 2 and 3 > 2 <ok>"]
+    nodes, blocks = main_text.parse("<p>one <button>Buy</button> two</p>")
+    assert [(nodes[at].tag, text) for block in blocks for at, text in block] == [("p", "one "), ("button", "Buy"), ("p", " two")]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a href=", "<p>x", "<", "<!--", "<script>", "&amp;", "<a b='", "</div>", "<div></x>", "x" * 99])
+def test_long_broken_pages_take_no_longer_than_whole_ones(part):
+    start = time.time()
+    main_text.parse(part * (1_000_000 // len(part)))
+    assert time.time() - start < 15
 
 
 def test_nearest_vectors_match_all_scores(spark):
