@@ -19,7 +19,7 @@ from somnia.functions.columns import all_finite, recording_id, subject_id
 from somnia.operators import spectral
 from somnia.plans import cohort_job
 from somnia.plans.materialize import checkpointed
-from somnia.sources import edf, spectra_csv, staging
+from somnia.sources import edf, spectra_csv, staging, versions
 from somnia.sources.settings import ChannelSetting, load_channel_settings, selected_channels
 
 
@@ -121,7 +121,7 @@ def resume_feature_extraction(files: DataFrame, settings: DataFrame | list[Chann
     n_batches = staging.batch_count(checked.count())
     expected = (checked.select("path", staging.batch_of(F.col("recording_id"), n_batches).alias("batch"),
                                F.explode(F.array(*[F.lit(c) for c in chosen])).alias("channel")))
-    if not staging.staging_exists(spark, staging_folder):
+    if not versions.exists(spark, staging_folder):
         staging.write_staging(staged_periodograms(files, conf, n_batches), staging_folder, n_batches, "recording_id")
     else:
         staged = staging.read_staging(spark, staging_folder, STAGED_SCHEMA)
@@ -155,6 +155,12 @@ def merge_periodograms(current: DataFrame | None, incoming: DataFrame) -> DataFr
     return win.select("recording_id", "channel", "w.path", "w.modification_time", "w.log_power")
 
 
+def upsert_periodograms(folder: str, incoming: DataFrame) -> DataFrame:
+    """``merge_periodograms`` into a dataset, of which only the parts with incoming recordings are rewritten."""
+    return versions.merge_latest(folder, incoming.select("recording_id", "channel", "path", "modification_time", "log_power"),
+                                 ["recording_id", "channel"], ["modification_time", "path"])
+
+
 def recording_features(current: DataFrame, channels=("EEG", "ECG", "EMG")) -> DataFrame:
     """Features from one current spectrum per (recording_id, channel): channels concatenated,
     all finite, with the integer subject id (recordings without one dropped)."""

@@ -426,9 +426,9 @@ def upsert_periodograms(spark, d):
     spectra, _ = feature_job.computed_spectra(_files(spark, d), _conf(spark, d))
     cut = F.lit("2026-03-01 00:00:00").cast("timestamp")
     late, early = spectra.filter(F.col("modification_time") >= cut), spectra.filter(F.col("modification_time") < cut)
-    current = feature_job.merge_periodograms(None, late)
-    for arrived in (early, late):  # the late files arrive once more, which changes nothing
-        current = feature_job.merge_periodograms(materialize.checkpointed(current), arrived)
+    folder = feature_job.work_folder(spark, "current-spectra")
+    for arrived in (late, early, late):  # late files arrive first, and once more, which changes nothing
+        current = feature_job.upsert_periodograms(folder, arrived)
     return current
 
 

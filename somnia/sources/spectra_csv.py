@@ -7,11 +7,14 @@ cast, which round-trips exactly and spells ``Infinity``, ``-Infinity``, ``NaN``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from somnia.functions.columns import format_vector
+from somnia.sources import versions
 
 CSV_SCHEMA = T.StructType([
     T.StructField("Channel", T.StringType()),
@@ -31,16 +34,35 @@ def export_rows(periodograms: DataFrame, *before: str) -> DataFrame:
                                F.col("recording_id").alias("id"))
 
 
-def write_periodogram_csv(rows: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write ``Channel, value, id`` rows as CSV with a header, replacing the folder.
+def write_periodogram_csv(rows: DataFrame, folder: str) -> None:
+    """Write ``Channel, value, id`` rows as one CSV file with a header, in place of the one an earlier run left.
 
-    ``single_file`` gives exactly one data file. It uses ``repartition(1)`` so
-    the stages before it keep their parallelism; only the final write is one task.
+    All tasks write their lines in parallel; the store then joins the files, byte by byte and without
+    reading a row. The finished file takes its name last.
     """
-    out = rows.select("Channel", "value", "id")
-    if single_file:
-        out = out.repartition(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    write_one_csv(rows.select("Channel", "value", "id"), folder, "periodograms.csv")
+
+
+def write_one_csv(rows: DataFrame, folder: str, name: str) -> None:
+    spark = rows.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    store, path = versions.file_system(spark, folder)
+    own = path(f"{folder}/_{uuid.uuid4().hex}")
+    rows.write.options(**CSV_OPTIONS | {"header": False}).csv(f"{own}/lines")
+    joined = path(own, name)
+    out = store.create(joined)
+    out.write((",".join(rows.columns) + "\n").encode())
+    for part in sorted(s.getPath().toString() for s in store.listStatus(path(own, "lines"))):
+        if "/part-" in part:
+            lines = store.open(path(part))
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(lines, out, conf, False)
+            lines.close()
+    out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(store.getUri(), conf).rename(joined, path(folder, name), how)
+    store.delete(own, True)
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +81,7 @@ def write_feature_matrix_csv(rows: DataFrame, folder: str, n_features: int) -> N
     """Write ``nsrrid, any_cvd, x0 … x{n-1}`` as one CSV file with a header."""
     cols = [F.col("subject_id").alias("nsrrid"), F.col("label").alias("any_cvd")]
     cols += [F.get(F.col("features"), i).alias(f"x{i}") for i in range(n_features)]
-    rows.select(*cols).repartition(1).write.mode("overwrite").option("header", True).csv(folder)
+    write_one_csv(rows.select(*cols), folder, "features.csv")
 
 
 def read_feature_matrix_csv(spark: SparkSession, folder: str, n_features: int) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A recording's batch is a hash of its id modulo ``B = max(1, ceil(files/50))``,
 so it never depends on listing order and every row of a recording lands in the
-same ``batch=k`` folder. Writes replace the dataset (or, when resuming, whole
-batch folders), so reruns neither fail nor double rows.
+same batch. Writes replace the dataset, or whole batches when resuming, so reruns
+neither fail nor double rows; ``versions`` keeps the earlier rows until they are done.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from somnia.sources import versions
+
 FILES_PER_BATCH = 50
 EXPORT_SCHEMA = "Channel string, value string, id string, batch int"
 """Staged rows of the feature job; ``batch`` is the partition folder."""
@@ -28,31 +30,15 @@ def batch_of(rec_id: Column, n_batches: int) -> Column:
 
 
 def write_staging(rows: DataFrame, folder: str, n_batches: int, id_column: str = "id") -> None:
-    """Write rows partitioned by ``batch``, one file each, replacing whatever the folder held."""
-    (rows.withColumn("batch", batch_of(F.col(id_column), n_batches)).repartition("batch")
-     .write.mode("overwrite").partitionBy("batch").parquet(folder))
+    """Write rows by ``batch``, one file each, in place of whatever the dataset held."""
+    versions.write_parts(rows.withColumn("batch", batch_of(F.col(id_column), n_batches)), folder, "batch", whole=True)
 
 
 def write_batches(rows: DataFrame, folder: str) -> None:
-    """Replace exactly the batch folders present in ``rows`` (each as a whole).
-
-    Uses dynamic partition overwrite: other batches are untouched, and a batch
-    is swapped in only when the write job commits.
-    """
-    (rows.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(folder))
+    """Replace exactly the batches present in ``rows``; others keep their files."""
+    versions.write_parts(rows, folder, "batch")
 
 
 def read_staging(spark: SparkSession, folder: str, schema: str = EXPORT_SCHEMA) -> DataFrame:
-    """All batches as one table; ``batch`` comes from the folder names.
-
-    An empty or partly written dataset reads as an empty or partial table.
-    """
-    return spark.read.option("basePath", folder).schema(schema).parquet(folder)
-
-
-def staging_exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    """All batches as one table."""
+    return versions.read_parts(spark, folder, "batch", schema)
