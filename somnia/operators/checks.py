@@ -17,29 +17,21 @@ from pyspark.sql import functions as F
 from somnia.functions.columns import recording_id, subject_id
 from somnia.operators import cohort, signals
 from somnia.sources import edf
-from somnia.sources.settings import load_channel_settings, nominal_rate_map, selected_channels
+from somnia.sources.settings import load_channel_settings, selected_channels, with_listed_rate
 
 
 def label_inventory(files: DataFrame, settings: DataFrame) -> DataFrame:
     """Per distinct signal label: files and signals carrying it, listed or not, rate range."""
-    rates = nominal_rate_map(load_channel_settings(settings))
-    cat = edf.channel_catalog(files)
-    return (cat.groupBy("channel")
-            .agg(F.count_distinct("path").alias("n_files"), F.count("*").alias("n_signals"),
-                 F.min("native_rate").alias("min_rate"), F.max("native_rate").alias("max_rate"))
-            .select("channel", "n_files", "n_signals",
-                    F.map_contains_key(rates, F.col("channel")).alias("listed"),
-                    "min_rate", "max_rate"))
+    return (with_listed_rate(edf.channel_catalog(files), settings).groupBy("channel")
+            .agg(F.count_distinct("path").alias("n_files"), F.count("*").alias("n_signals"), F.bool_or("listed").alias("listed"),
+                 F.min("native_rate").alias("min_rate"), F.max("native_rate").alias("max_rate")))
 
 
 def sampling_rate_check(files: DataFrame, settings: DataFrame) -> DataFrame:
     """Listed signals whose own rate (samples per record / record seconds) differs from the listed one."""
-    rates = nominal_rate_map(load_channel_settings(settings))
-    cat = edf.channel_catalog(files)
-    nominal = F.element_at(rates, F.col("channel"))
-    return (cat.filter(F.map_contains_key(rates, F.col("channel")) & F.col("native_rate").isNotNull()
-                       & (F.col("native_rate") != nominal.cast("double")))
-            .select("path", "channel_idx", "channel", "native_rate", nominal.cast("int").alias("nominal_rate")))
+    rated = with_listed_rate(edf.channel_catalog(files), settings)
+    return rated.filter(F.col("native_rate") != F.col("nominal_rate").cast("double")) \
+        .select("path", "channel_idx", "channel", "native_rate", F.col("nominal_rate").cast("int").alias("nominal_rate"))
 
 
 def calibration_check(files: DataFrame) -> DataFrame:

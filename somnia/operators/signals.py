@@ -19,8 +19,8 @@ from somnia.sources import edf
 from somnia.sources.settings import (
     ChannelSetting,
     load_channel_settings,
-    nominal_rate_map,
     selected_channels,
+    with_listed_rate,
 )
 
 
@@ -75,7 +75,7 @@ def selected_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, di
 
 
 def calibrated(raw: np.ndarray, s: dict) -> np.ndarray:
-    """``calibration_expr`` for a whole series, with the bounds of a selection entry."""
+    """``(v − dmin)/(dmax − dmin)·(pmax − pmin) + pmin`` per sample, in doubles, unclipped; ``s`` holds the four bounds."""
     low, high = float(s["digital_min"]), float(s["digital_max"])
     return (raw.astype(np.float64) - low) / (high - low) * (s["physical_max"] - s["physical_min"]) + s["physical_min"]
 
@@ -93,37 +93,36 @@ def nominal_rates(files: DataFrame, settings: DataFrame) -> DataFrame:
 
     The rate only labels frequencies; samples are never touched.
     """
-    rates = nominal_rate_map(load_channel_settings(settings))
-    cat = edf.channel_catalog(files)
-    listed = F.map_contains_key(rates, F.col("channel"))
-    return cat.select(
-        "path", "channel_idx", "channel", "native_rate",
-        listed.alias("listed"),
-        F.when(listed, F.element_at(rates, F.col("channel")).cast("double"))
-         .otherwise(F.col("native_rate")).alias("rate"))
-
-
-def calibration_expr(samples: Column, pmin: Column, pmax: Column, dmin: Column, dmax: Column) -> Column:
-    """``(v − dmin)/(dmax − dmin)·(pmax − pmin) + pmin`` per sample, in doubles, unclipped."""
-    dlo = dmin.cast("double")
-    dspan = dmax.cast("double") - dlo
-    pspan = pmax - pmin
-    return F.transform(samples, lambda v: (v.cast("double") - dlo) / dspan * pspan + pmin)
+    return with_listed_rate(edf.channel_catalog(files), settings).select(
+        "path", "channel_idx", "channel", "native_rate", "listed",
+        F.when(F.col("listed"), F.col("nominal_rate").cast("double")).otherwise(F.col("native_rate")).alias("rate"))
 
 
 def calibratable(pmin: Column, pmax: Column, dmin: Column, dmax: Column) -> Column:
     return pmin.isNotNull() & pmax.isNotNull() & dmin.isNotNull() & dmax.isNotNull() & (dmin != dmax)
 
 
+BOUNDS = ("physical_min", "physical_max", "digital_min", "digital_max")
+
+
 def calibrate(chunks: DataFrame) -> DataFrame:
     """Physical values of decoded chunks that carry their four bounds (``signal_chunks``).
 
     Signals whose bounds are missing or whose digital range is empty are left out.
     """
-    b = [F.col(c) for c in ("physical_min", "physical_max", "digital_min", "digital_max")]
-    return (chunks.filter(calibratable(*b))
-            .select("path", "channel_idx", "channel", "start_idx", "n_samples",
-                    calibration_expr(F.col("samples"), *b).alias("samples")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            samples = batch.column("samples")
+            raw, ends = samples.values.to_numpy(zero_copy_only=False), samples.offsets.to_numpy()
+            out = np.empty(len(raw))
+            for begin, end, bounds in zip(ends[:-1], ends[1:], batch.select(BOUNDS).to_pylist()):
+                out[begin:end] = calibrated(raw[begin:end], bounds)
+            kept = [c for c in batch.schema.names if c not in (*BOUNDS, "samples")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.ListArray.from_arrays(samples.offsets, pa.array(out))],
+                                             names=[*kept, "samples"])
+
+    return chunks.filter(calibratable(*map(F.col, BOUNDS))).select("path", "channel_idx", "channel", "start_idx", "n_samples", "samples", *BOUNDS) \
+        .mapInArrow(run, "path string, channel_idx int, channel string, start_idx bigint, n_samples bigint, samples array<double>")
 
 
 def calibrated_selection(files: DataFrame, settings: DataFrame | list[ChannelSetting],
@@ -222,7 +221,7 @@ def downsample_signals(files: DataFrame, settings: DataFrame | list[ChannelSetti
                     if None in ends or ends[2] == ends[3]:
                         continue
                     x = edf.decode_channel(contents[r].as_buffer(), row["n_signals"], row["n_records"], row["samples_per_record"], i)
-                    x = calibrated(x, dict(zip(("physical_min", "physical_max", "digital_min", "digital_max"), ends)))
+                    x = calibrated(x, dict(zip(BOUNDS, ends)))
                     seconds = row["record_seconds"]
                     rate = spr / seconds if seconds is not None and seconds > 0 else None
                     target = listed.get(label)

@@ -2,8 +2,8 @@
 
 The settings table is configuration, not data: one row per signal label with
 its listed nominal rate and, for the channels the feature vector uses, their
-position, window and hop. It is read once on the driver (with a size check) and
-turned into literal expressions, so no job joins against it.
+position, window and hop. What the feature channels need is turned into literal
+expressions. Jobs over all signals of all files join the table by label.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SETTINGS_ROWS = 10_000
-"""Upper bound on the settings table; larger tables are rejected, not broadcast."""
-
 TAPER_RATIO = 0.25
 """Tukey taper ratio shared by all channels."""
 
@@ -33,11 +30,8 @@ class ChannelSetting:
 
 
 def load_channel_settings(settings: DataFrame) -> list[ChannelSetting]:
-    """Read the settings table on the driver after checking its size."""
-    rows = settings.select("channel", "nominal_rate", "position", "window", "hop") \
-        .limit(MAX_SETTINGS_ROWS + 1).collect()
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"channel settings hold more than {MAX_SETTINGS_ROWS} rows")
+    """The settings as a list, for jobs that decode signals."""
+    rows = settings.select("channel", "nominal_rate", "position", "window", "hop").collect()
     return [ChannelSetting(r.channel, r.nominal_rate, r.position, r.window, r.hop) for r in rows]
 
 
@@ -50,6 +44,12 @@ def selected_channels(settings: list[ChannelSetting]) -> list[ChannelSetting]:
     return chosen
 
 
+def with_listed_rate(signals: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add ``listed`` and ``nominal_rate`` (null if not listed) to rows with the label ``channel``."""
+    listed = settings.select("channel", "nominal_rate", F.lit(True).alias("listed"))
+    return signals.join(listed, "channel", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
+
+
 def nominal_rate_map(settings: list[ChannelSetting]) -> Column:
     """``map<string,int>`` literal from label to listed rate."""
     if not settings:
