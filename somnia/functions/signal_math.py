@@ -7,6 +7,7 @@ files and channels, these only do the vectorised arithmetic for one of them.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -109,3 +110,13 @@ def part_frame_sum(raw: np.ndarray, start: int, end: int, n: int, window: int, h
     frames = np.lib.stride_tricks.sliding_window_view(padded, window)[::hop]
     there = len(own) - hop * np.arange(last - first)
     return frames.sum(axis=0), np.count_nonzero(np.arange(window) < there[:, None], axis=0)
+
+
+def frame_spectra(x: np.ndarray, window: int, hop: int, ratio: float, at_once: int = 4096) -> Iterator[np.ndarray]:
+    """Spectra of the tapered frames of a series, some at a time, one row per frame."""
+    k = frame_count(len(x), window, hop)
+    padded = np.zeros(max(k - 1, 0) * hop + window)
+    padded[:len(x)] = x[:len(padded)]
+    frames = np.lib.stride_tricks.sliding_window_view(padded, window)[::hop]
+    for start in range(0, k, at_once):
+        yield np.fft.fft(frames[start:min(start + at_once, k)] * taper_weights(window, ratio), axis=1)

@@ -1,21 +1,23 @@
-"""What the signals say about heart and breathing: beats, and falls of blood oxygen.
+"""What the signals say about the body: heartbeats, falls of blood oxygen, and signals that move together.
 
-One file is decoded in one task, and each gives one row; nothing is shuffled.
+One file is decoded in one task and gives some rows; nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnia.functions import signal_math as sm
 from somnia.functions.columns import recording_id
 from somnia.operators import signals
 from somnia.sources import edf
-from somnia.sources.settings import ChannelSetting
+from somnia.sources.settings import TAPER_RATIO, ChannelSetting
 
 REFRACTORY_SECONDS, AROUND_SECONDS = 0.25, 2
 """No two beats are closer than the first; a beat stands out among the samples within the second."""
@@ -115,3 +117,35 @@ def oxygen_desaturations(files: DataFrame, channel: str = "SaO2") -> DataFrame:
 
     found = src.mapInArrow(run, "path string, hours double, n_desaturations bigint, per_hour double, deepest_fall double, share_below_90 double")
     return found.select("path", recording_id(F.col("path")).alias("recording_id"), *found.columns[1:])
+
+
+def _coherence(a: np.ndarray, b: np.ndarray, window: int, hop: int, ratio: float) -> np.ndarray:
+    """Coherence per bin of the lower half; NaN where a signal has no power at all."""
+    half = window // 2 + 1
+    together, own_a, own_b = np.zeros(half, dtype=complex), np.zeros(half), np.zeros(half)
+    for x, y in zip(*(sm.frame_spectra(v, window, hop, ratio) for v in (a, b))):
+        x, y = x[:, :half], y[:, :half]
+        together += (x * y.conj()).sum(axis=0)
+        own_a += (np.abs(x) ** 2).sum(axis=0)
+        own_b += (np.abs(y) ** 2).sum(axis=0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where((own_a > 0) & (own_b > 0), np.minimum(np.abs(together) ** 2 / own_a / own_b, 1.0), np.nan)
+
+
+def channel_coherence(files: DataFrame, settings: DataFrame | list[ChannelSetting], ratio: float = TAPER_RATIO) -> DataFrame:
+    """``path, recording_id, channel_a, channel_b, coherence`` for every two selected channels with equal frames and rate.
+
+    Coherence is 1 where two signals keep the same relation in all frames, and 0 where they have none. It is null where a signal is silent.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, found in groupby(signals.selected_series(batches), key=lambda f: f[0]):
+            series = sorted(((s, signals.calibrated(raw, s)) for _, s, raw in found), key=lambda f: f[0]["position"])
+            for (a, x), (b, y) in combinations(series, 2):
+                if all(a[k] == b[k] for k in ("window", "hop", "native_rate")):
+                    values = pa.array(_coherence(x, y, a["window"], a["hop"], ratio), from_pandas=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([a["channel"]]), pa.array([b["channel"]]),
+                                                      pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)],
+                                                     names=["path", "channel_a", "channel_b", "coherence"])
+
+    found = signals.selected_contents(files, settings).mapInArrow(run, "path string, channel_a string, channel_b string, coherence array<double>")
+    return found.select("path", recording_id(F.col("path")).alias("recording_id"), "channel_a", "channel_b", "coherence")

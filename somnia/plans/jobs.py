@@ -13,9 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnia.operators import bands, checks, cohort, metrics, preparation, signals, spectral, training
+from somnia.operators import bands, checks, cohort, metrics, physiology, preparation, signals, significance, spectral, training
 from somnia.plans import cohort_job, feature_job, materialize, training_job
-from somnia.sources import edf, outcomes, spectra_csv, staging
+from somnia.sources import edf, outcomes, repair, spectra_csv, staging
 from somnia.sources.settings import load_channel_settings
 
 
@@ -106,6 +106,15 @@ def outcome_conflicts(spark, d):
     return outcomes.outcome_conflicts(_outcomes(spark, d))
 
 
+def validate_outcomes(spark, d):
+    return outcomes.validate_outcomes(_outcomes(spark, d))
+
+
+def significant_frequencies(spark, d):
+    labelled = cohort.labelled_keys(cohort.recording_features(_export(spark, d)), _outcomes(spark, d))
+    return significance.significant_frequencies(labelled, _conf(spark, d))
+
+
 def cohort_attrition(spark, d):
     return cohort.cohort_attrition(_export(spark, d), _outcomes(spark, d))
 
@@ -372,6 +381,25 @@ def band_power_by_epoch(spark, d):
     return bands.band_power_by_epoch(_files(spark, d), _settings(spark, d))
 
 
+def heart_rate_variability(spark, d):
+    return physiology.heart_rate_variability(_files(spark, d), _settings(spark, d))
+
+
+def oxygen_desaturations(spark, d):
+    return physiology.oxygen_desaturations(_files(spark, d))
+
+
+def channel_coherence(spark, d):
+    return physiology.channel_coherence(_files(spark, d), _settings(spark, d))
+
+
+def repair_edf_files(spark, d):
+    work = feature_job.work_folder(spark, "repair")
+    repaired, beyond = repair.repair_edf_files(_files(spark, d), f"{work}/files")
+    beyond.write.parquet(f"{work}/beyond_repair")
+    return repaired
+
+
 # ------------------------------------------------------------ feature job side
 
 def _conf(spark, d):

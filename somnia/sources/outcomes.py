@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,29 @@ def outcome_conflicts(outcomes: DataFrame) -> DataFrame:
                  F.count_distinct(F.coalesce(label.cast("string"), F.lit("null"))).alias("_kinds"))
             .filter(F.col("_kinds") > 1)
             .select("nsrrid", "n_rows", "n_negative", "n_positive", "n_unknown"))
+
+
+COMPONENTS = ("any_chd", "mi", "stroke", "chf", "cvd_death")
+"""What ``any_cvd`` sums up."""
+
+
+def validate_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Every outcome row with ``valid`` and, if not, the first contradiction as ``reason``; repeats kept."""
+    disease, parts = F.col("any_cvd"), [F.col(c) for c in COMPONENTS]
+
+    def holds(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False))
+
+    ever, unknown = F.greatest(*[holds(c == 1) for c in parts]), F.greatest(*[c.isNull() for c in parts])
+    checks = {
+        "disease unknown": ~holds(disease.isin(0, 1)),
+        "value other than 0 and 1": F.greatest(*[holds(~c.isin(0, 1)) for c in (*parts, F.col("vital"))]),
+        "no disease, but one of its kinds": holds(disease == 0) & ever,
+        "disease, but none of its kinds": holds(disease == 1) & ~ever & ~unknown,
+        "infarction without coronary disease": holds((F.col("mi") == 1) & (F.col("any_chd") == 0)),
+        "died of the disease, but alive": holds((F.col("cvd_death") == 1) & (F.col("vital") == 1)),
+        "rows of the subject disagree": F.col("_conflict").isNotNull(),
+    }
+    reason = F.coalesce(*[F.when(failed, F.lit(text)) for text, failed in checks.items()])
+    conflicts = outcome_conflicts(outcomes).select("nsrrid", F.lit(True).alias("_conflict"))
+    return outcomes.join(conflicts, "nsrrid", "left").select("nsrrid", "any_cvd", reason.isNull().alias("valid"), reason.alias("reason"))
