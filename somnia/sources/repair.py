@@ -17,7 +17,7 @@ from somnia.sources import edf
 FIELDS = "path string, reason string, n_records int, changed boolean, length bigint, md5 string"
 
 
-def _write(content: bytes, target: str) -> None:
+def write_file(content: bytes, target: str) -> None:
     """Write a file that appears whole or not at all, so that a repeated task does no harm."""
     system, place = fs.FileSystem.from_uri(target)
     parent = place.rsplit("/", 1)[0]
@@ -57,7 +57,7 @@ def repair_edf_files(files: DataFrame, folder: str) -> tuple[DataFrame, DataFram
                         new = old[:head + n * record].to_pybytes()
                         if n != row["stated"]:
                             new = new[:236] + str(n).encode().ljust(8) + new[244:]
-                        _write(new, f"{folder}/{row['path'].split(':', 1)[-1].lstrip('/')}")
+                        write_file(new, f"{folder}/{row['path'].split(':', 1)[-1].lstrip('/')}")
                         out |= {"n_records": n, "changed": new != old.to_pybytes(), "length": len(new), "md5": hashlib.md5(new).hexdigest()}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([out[n]], t) for n, t in zip(out, (pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.int64(), pa.string()))], names=list(out))
