@@ -1,11 +1,11 @@
-"""At which frequencies patients with and without the disease differ."""
+"""At which frequencies groups of recordings differ: with and without the disease, or old and new."""
 
 from __future__ import annotations
 
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,13 @@ def bin_values(features: DataFrame, conf: list[ChannelSetting], resolution: int
     return features.select(*[c for c in features.columns if c != "features"], F.inline(F.array(*parts)))
 
 
+def _running(values: DataFrame, weights: dict[str, Column]) -> DataFrame:
+    """Add the total of each weight over the smaller values of the same channel and bin."""
+    limits = values.groupBy("channel", "bin").agg(F.min("value").alias("least"), F.max("value").alias("most"))
+    place = F.coalesce(F.floor((F.col("value") - F.col("least")) / F.nullif(F.col("most") - F.col("least"), F.lit(0.0)) * RANGES), F.lit(0))
+    return rows_before(values.join(limits, ["channel", "bin"]), weights, [F.col("value")], place, partition=["channel", "bin"])
+
+
 @F.pandas_udf(T.DoubleType())
 def _two_sided(z: pd.Series) -> pd.Series:
     """Chance that a standard normal number is at least as far from 0."""
@@ -48,9 +55,7 @@ def significant_frequencies(labelled: DataFrame, conf: list[ChannelSetting], res
     subjects = bin_values(once, conf, resolution).groupBy("subject_id", *at) \
         .agg(F.min("low").alias("low"), F.max("label").alias("label"), F.avg("value").alias("value")).filter("low = label")
     values = subjects.groupBy(*at, "value").agg(F.count_if(F.col("label") == 1).alias("with"), F.count_if(F.col("label") == 0).alias("without"))
-    limits = values.groupBy("channel", "bin").agg(F.min("value").alias("least"), F.max("value").alias("most"))
-    place = F.coalesce(F.floor((F.col("value") - F.col("least")) / F.nullif(F.col("most") - F.col("least"), F.lit(0.0)) * RANGES), F.lit(0))
-    ranked = rows_before(values.join(limits, ["channel", "bin"]), {"below": F.col("without")}, [F.col("value")], place, partition=["channel", "bin"])
+    ranked = _running(values, {"below": F.col("without")})
     tied = (F.col("with") + F.col("without")).cast("double")
     sums = ranked.groupBy(*at).agg(
         F.sum("with").alias("n_with"), F.sum("without").alias("n_without"), F.sum(F.col("with") * (F.col("below") + F.col("without") / 2)).alias("won"),
@@ -64,3 +69,22 @@ def significant_frequencies(labelled: DataFrame, conf: list[ChannelSetting], res
     adjusted = tested.withColumn("q", F.col("p_value") * count / rank)
     least = F.min("q").over(known.orderBy(F.desc("p_value")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return adjusted.select(*at, "n_with", "n_without", "effect", "p_value", F.least(least, F.when(F.col("p_value").isNotNull(), 1.0)).alias("q_value"))
+
+
+def spectra_drift(old: DataFrame, new: DataFrame, conf: list[ChannelSetting], resolution: int = RESOLUTION) -> DataFrame:
+    """``channel, bin, frequency, n_old, n_new, ks, mean_shift`` for the ``features`` of old and new recordings.
+
+    ``ks`` is the largest difference between the shares of both that lie at or below the same value, and ``mean_shift`` the
+    change of the mean in deviations of the old recordings. Both are null where one kind has no recordings.
+    """
+    at = ["channel", "bin", "frequency"]
+    rows = old.select("features", F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(new.select("features", F.lit(0).alias("old"), F.lit(1).alias("new")))
+    values = bin_values(rows, conf, resolution).groupBy(*at, "value").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    mean_old, mean_new = (F.sum(F.col("value") * F.col(k)) / F.nullif(F.sum(k), F.lit(0)) for k in ("old", "new"))
+    totals = values.groupBy(*at).agg(F.sum("old").alias("n_old"), F.sum("new").alias("n_new"), mean_old.alias("mean"), (mean_new - mean_old).alias("shift"))
+    shares = [(F.col(f"{k}_below") + F.col(k)) / F.nullif(F.col(f"n_{k}"), F.lit(0)) for k in ("old", "new")]
+    compared = _running(values, {"old_below": F.col("old"), "new_below": F.col("new")}).join(totals, at)
+    squares = F.sum(F.col("old") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))) / F.any_value("n_old")
+    found = compared.groupBy(*at, "n_old", "n_new", "shift").agg(F.max(F.abs(shares[0] - shares[1])).alias("ks"), F.when(F.any_value("n_old") > 0, squares).alias("square"),
+                                                               F.count_if(F.col("old") > 0).alias("kinds"))
+    return found.select(*at, "n_old", "n_new", "ks", F.when(F.col("kinds") > 1, F.col("shift") / F.sqrt("square")).alias("mean_shift"))

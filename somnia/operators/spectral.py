@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from somnia.functions import signal_math as sm
 from somnia.functions.columns import recording_id, safe_log
 from somnia.operators import signals
-from somnia.sources import edf, ranges
+from somnia.sources import ranges
 from somnia.sources.settings import (
     RESOLUTION,
     TAPER_RATIO,

@@ -161,20 +161,16 @@ def upsert_periodograms(folder: str, incoming: DataFrame) -> DataFrame:
                                  ["recording_id", "channel"], ["modification_time", "path"])
 
 
+def current_features(current: DataFrame, channels=("EEG", "ECG", "EMG")) -> DataFrame:
+    """``recording_id, features`` from one current spectrum per (recording_id, channel): channels concatenated, all finite."""
+    picks = [F.first(F.when(F.col("channel") == ch, F.col("log_power")), ignorenulls=True) for ch in channels]
+    found = current.groupBy("recording_id").agg(F.concat(*picks).alias("features"))  # null if a channel is missing
+    return found.filter(all_finite(F.col("features")))
+
+
 def recording_features(current: DataFrame, channels=("EEG", "ECG", "EMG")) -> DataFrame:
-    """Features from one current spectrum per (recording_id, channel): channels concatenated,
-    all finite, with the integer subject id (recordings without one dropped)."""
-    picks = [F.first(F.when(F.col("channel") == ch, F.col("log_power")), ignorenulls=True).alias(f"_c{i}")
-             for i, ch in enumerate(channels)]
-    per = current.groupBy("recording_id").agg(*picks)
-    have = F.lit(True)
-    for i in range(len(channels)):
-        have = have & F.col(f"_c{i}").isNotNull()
-    feats = per.filter(have).select("recording_id", F.concat(*[F.col(f"_c{i}") for i in range(len(channels))])
-                                    .alias("features"))
-    return (feats.filter(all_finite(F.col("features")))
-            .withColumn("subject_id", subject_id(F.col("recording_id")))
-            .filter(F.col("subject_id").isNotNull()))
+    """``current_features`` with the integer subject id; recordings without one are dropped."""
+    return current_features(current, channels).withColumn("subject_id", subject_id(F.col("recording_id"))).filter(F.col("subject_id").isNotNull())
 
 
 def cohort_from_spectra(spectra: DataFrame, outcomes: DataFrame) -> cohort_job.Cohort:

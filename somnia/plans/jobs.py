@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from somnia.operators import bands, checks, cohort, metrics, physiology, preparation, signals, significance, spectral, training
 from somnia.plans import cohort_job, feature_job, materialize, training_job
-from somnia.sources import edf, outcomes, repair, spectra_csv, staging
+from somnia.sources import edf, outcomes, repair, spectra_csv
 from somnia.sources.settings import load_channel_settings
 
 
@@ -460,6 +460,13 @@ def upsert_periodograms(spark, d):
     return current
 
 
+def spectra_drift(spark, d):
+    labelled = cohort.labelled_keys(cohort.recording_features(_export(spark, d)), _outcomes(spark, d))
+    spectra, _ = feature_job.computed_spectra(_files(spark, d), _conf(spark, d))
+    new = feature_job.current_features(feature_job.merge_periodograms(None, spectra))
+    return significance.spectra_drift(labelled.dropDuplicates(["recording_id"]), new, _conf(spark, d))
+
+
 def _cohort_from_files(spark, d) -> cohort_job.Cohort:
     spectra, invalid = feature_job.computed_spectra(_files(spark, d), _conf(spark, d))
     c = feature_job.cohort_from_spectra(spectra, _outcomes(spark, d))

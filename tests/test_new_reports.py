@@ -100,3 +100,22 @@ def test_significance_follows_the_definition(spark):
     for k, p in p_values.items():
         want = None if p is None else pytest.approx(min([1.0, *(v * len(known) / (i + 1) for i, v in enumerate(known) if v >= p)]))
         assert got[k].q_value == want
+
+
+def test_drift_follows_the_definition(spark):
+    conf = [ChannelSetting("EEG", 10, 0, 8, 4)]
+    rng = np.random.default_rng(6)
+    old, new = np.round(rng.normal(size=(30, 5)), 1), np.round(rng.normal(0.5, 2, size=(20, 5)), 1)
+    old[:, 3], old[:4, 4], new[:2, 4] = 7.0, (1, 2, 3, 4), (3, 5)
+
+    def frame(x):
+        return spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>")
+
+    got = {r.bin: r for r in significance.spectra_drift(frame(old), frame(new), conf, 5).collect()}
+    for q, b in ((0, 0), (2, 1), (3, 2), (4, 3)):
+        x, y = old[:, q], new[:, q]
+        assert got[b].ks == pytest.approx(max(abs((x <= v).mean() - (y <= v).mean()) for v in [*x, *y])) and (got[b].n_old, got[b].n_new) == (30, 20)
+        assert got[b].mean_shift == (None if b == 2 else pytest.approx((y.mean() - x.mean()) / x.std()))
+    small = {r.bin: r for r in significance.spectra_drift(frame(old[:4]), frame(new[:2]), conf, 5).collect()}
+    assert small[3].ks == 0.5 and small[3].mean_shift == pytest.approx(1.341641, abs=1e-6)
+    assert all(r.ks is None and r.mean_shift is None and r.n_new == 0 for r in significance.spectra_drift(frame(old), frame(new[:0]), conf, 5).collect())
