@@ -9,7 +9,7 @@ expression, so documents get their shards where they lie, without a shuffle.
 A cut is found by counting bytes along the dimension in ranges, then again
 inside the one range that straddles the cut. Only one row per node and pass
 reaches the driver. Documents with equal texts have equal metadata, so they stay
-together unless a group is too heavy for one side; then ids decide.
+together unless they weigh more than half a shard; then ids decide.
 
 Defined results: a null text has no bytes and counts like an empty one. Rows
 that are equal in id and text are never parted. An empty table has no shards.
@@ -30,6 +30,8 @@ ROW_BYTES = 16
 """What a row takes beside its text."""
 TOLERANCE = 0.005
 """A range lighter than this part of a shard is not cut further."""
+TOGETHER = 0.5
+"""Equal texts lighter than this part of a shard are never parted."""
 RANGES = 1 << 16
 
 
@@ -69,7 +71,7 @@ def _walk(tree: dict[int, Cut], leaf: Callable[[int], Column], node: int = 1) ->
     return F.when(tree[node].left(), _walk(tree, leaf, 2 * node)).otherwise(_walk(tree, leaf, 2 * node + 1))
 
 
-def _find_cuts(rows: DataFrame, tree: dict[int, Cut], level: dict[int, Cut], tolerance: float) -> None:
+def _find_cuts(rows: DataFrame, tree: dict[int, Cut], level: dict[int, Cut], shard: float) -> None:
     """Fill in where the nodes of ``level`` are cut: along the dimension, if need be by text, and by row."""
     for depth in range(3):
         def leaf(node: int, depth: int = depth) -> Column:
@@ -94,7 +96,7 @@ def _find_cuts(rows: DataFrame, tree: dict[int, Cut], level: dict[int, Cut], tol
                  .filter((F.col("at") >= 0) & (F.col("at") < RANGES) & (F.col("end") >= F.col("goal")))
                  .groupBy("node").agg(F.min_by(F.struct("at", "bytes", "end", "goal"), "at").alias("c")).select("node", "c.*"))
         for number, at, weight, end, goal in found.collect():
-            light = weight <= tolerance or depth == 2
+            light = depth == 2 or weight <= (TOGETHER if depth else TOLERANCE) * shard
             whole_left = light and end - goal <= goal - (end - weight)
             level[number].at += [at + whole_left] + [0] * (2 - depth) * light
         for cut in still:
@@ -115,7 +117,7 @@ def kd_tree(rows: DataFrame, dimensions: list[str], shards: int = SHARDS) -> Col
         widths = {r.node: r.spread for r in rows.groupBy(_walk(tree, F.lit).alias("node")).agg(spread).collect()}
         for node, cut in level.items():
             cut.dimension = max(dimensions, key=lambda d: widths[node][d] if node in widths else 0)
-        _find_cuts(rows, tree, level, total / shards * TOLERANCE)
+        _find_cuts(rows, tree, level, total / shards)
         level = {child: Cut(n) for node, cut in level.items()
                  for child, n in ((2 * node, cut.shards // 2), (2 * node + 1, cut.shards - cut.shards // 2))}
         tree |= level
