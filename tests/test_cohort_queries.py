@@ -33,6 +33,8 @@ def _subject(recording):
 def known(request, data_root):
     """The cohort step by step, one dict or list for each job."""
     folder = os.path.join(data_root, request.param)
+    if not os.path.exists(folder):
+        pytest.skip(f"{data_root} has no {request.param}")
     rows = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ("spectra_export", "cvd_outcomes")}
     lines = [SimpleNamespace(**r, vector=[_number(v) for v in r["value"].split(",")]) for r in rows["spectra_export"]]
     current = {}

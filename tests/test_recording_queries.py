@@ -29,6 +29,8 @@ def _number(text, whole=False):
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def known(request, data_root):
     folder = os.path.join(data_root, request.param)
+    if not os.path.exists(folder):
+        pytest.skip(f"{data_root} has no {request.param}")
     files, signals = [], []
     for f in pq.read_table(f"{folder}/edf_files.parquet").to_pylist():
         if not f["path"].endswith(".edf"):
