@@ -91,8 +91,12 @@ def _scorer(channels: Sequence[str], resolution: int, intercept: float, beta: np
 def start_score_stream(spark: SparkSession, source_folder: str, intercept: float, coefficients: np.ndarray,
                        mean: np.ndarray, std: np.ndarray, output_folder: str, checkpoint_folder: str,
                        channels: Sequence[str] = ("EEG", "ECG", "EMG"), resolution: int = 250,
-                       available_now: bool = True) -> StreamingQuery:
-    """Score arriving export lines (Parquet files with ``EXPORT_SCHEMA``) with a fixed model."""
+                       available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+    """Score arriving export lines (Parquet files with ``EXPORT_SCHEMA``) with a fixed model.
+
+    Every part of the state is loaded and committed in each batch, however few lines arrive. There are two parts a core,
+    unless ``state_partitions`` says otherwise; a checkpoint keeps the number that it began with.
+    """
     lines = (spark.readStream.schema(EXPORT_SCHEMA).option("recursiveFileLookup", "true").parquet(source_folder)
              .filter(F.col("id").isNotNull() & F.col("Channel").isin(*channels)))
     fn = _scorer(list(channels), resolution, float(intercept), np.asarray(coefficients, dtype=np.float64),
@@ -102,7 +106,12 @@ def start_score_stream(spark: SparkSession, source_folder: str, intercept: float
     writer = (scored.writeStream.format("parquet").option("path", output_folder)
               .option("checkpointLocation", checkpoint_folder).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or 2 * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()  # the query keeps the settings of this moment
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def current_scores(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 
 import numpy as np
 import pytest
@@ -98,3 +99,19 @@ def test_older_line_arriving_last_still_updates_the_score(spark, scratch):
         score_stream.start_score_stream(spark, scratch + "/in", 0.0, np.ones(3), np.zeros(3), np.ones(3), scratch + "/out", scratch + "/ck",
                                         resolution=1).awaitTermination()
     assert [r.probability for r in score_stream.current_scores(spark, scratch + "/out").collect()] == [pytest.approx(1 / (1 + math.exp(-7)))]
+
+
+def test_state_of_the_score_stream_has_few_parts(spark, scratch):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        lines = [(ch, "1,2", f"s-{i}", "a", i) for i in range(3) for ch in ("EEG", "ECG", "EMG")]
+        spark.createDataFrame(lines, score_stream.EXPORT_SCHEMA).write.parquet(scratch + "/in")
+        score_stream.start_score_stream(spark, scratch + "/in", 0.0, np.ones(6), np.zeros(6), np.ones(6), scratch + "/out", scratch + "/ck",
+                                        resolution=2).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in os.listdir(scratch + "/ck/state/0") if p.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
+    assert score_stream.current_scores(spark, scratch + "/out").count() == 3
