@@ -6,8 +6,8 @@ Objective per model: ``½‖β‖² + C·Σ wᵢ·(ln(1 + e^{zᵢ}) − yᵢ·z
 The training rows stay distributed, and every pass over them serves all models of
 the batch (NumPy on Arrow batches). Models of one regularisation value are fitted
 together, one per fold. Their first pass adds up Hessians, which are inverted in tasks
-of their own. All further passes need gradients only, a few hundred numbers a model:
-quasi-Newton steps start from the inverse and learn from each step how it changes.
+of their own and stay on the cluster. All further passes need gradients only, a few hundred
+numbers a model: quasi-Newton steps start from the inverse and learn from each step how it changes.
 
 The grid is walked from small to large ``C``. Coefficients change evenly with the
 logarithm of ``C``, so each value starts where the last two point to, and converges in
@@ -38,7 +38,10 @@ FAVOR_CVD_WEIGHTS = {0: 0.25, 1: 2.9}
 """Per-class weights of the 'favor_CVD' scheme (negative, positive)."""
 
 HESSIAN_BUDGET_BYTES = 256 << 20
-"""Cap on the Hessian bytes one pass returns per task, and the driver keeps; larger batches of models are split."""
+"""Cap on the Hessian bytes that a task adds up; larger batches of models are split."""
+
+SUMS_TO_DRIVER_BYTES = 1 << 20
+"""Sums of one pass are added up on the cluster until the driver gets about this much, or one sum a model."""
 
 SCORED_TOGETHER = 128
 """Models that one pass scores on their held-out rows."""
@@ -99,7 +102,7 @@ class PassResult:
     grad: np.ndarray          # (M, p+1)
     held_correct: np.ndarray  # (M,)
     held_total: np.ndarray    # (M,)
-    inverse: np.ndarray | None = None  # (M, p+1, p+1) inverse Hessians of the objective
+    inverses: DataFrame | None = None  # model, blob: the sums and the inverse Hessian of the objective; persisted
 
 
 def _partition_stats(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, folds: np.ndarray,
@@ -131,10 +134,11 @@ def _partition_stats(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, folds
             d = sw * p * (1.0 - p)
             for j in range(m):
                 hess[j] += xa.T @ (xa * d[:, j:j + 1])
-    blobs = [np.concatenate([sums[j], hess[j].ravel()]).tobytes() for j in range(m)] if want_hessian else [sums.tobytes()]
     part = TaskContext.get().partitionId()
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(blobs)), pa.int32()), pa.array([part] * len(blobs), pa.int32()), pa.array(blobs, pa.binary())],
-                                     names=["model", "part", "blob"])
+    for j in range(m if want_hessian else 1):  # one at a time, as Hessians are large
+        blob = np.concatenate([sums[j], hess[j].ravel()]) if want_hessian else sums
+        yield pa.RecordBatch.from_arrays([pa.array([j], pa.int32()), pa.array([part], pa.int32()), pa.array([blob.tobytes()], pa.binary())],
+                                         names=["model", "part", "blob"])
 
 
 def _added(blobs: Iterable[bytes]) -> np.ndarray:
@@ -162,12 +166,13 @@ def _run_pass(rows: DataFrame, n_parts: int, coefs: np.ndarray, folds: np.ndarra
               weights: np.ndarray, c: np.ndarray | None = None) -> PassResult:
     """One distributed pass at ``coefs``; with ``c`` also the inverse Hessians of the objectives.
 
-    The driver gets a gradient per model from at most ``TREE_FAN_IN`` tasks, or one inverse per model.
+    The driver gets gradients only.
     """
     m, q = coefs.shape
     hessians = c is not None
     partial = rows.mapInArrow(lambda it: _partition_stats(it, coefs, folds, weights, hessians), "model int, part int, blob binary")
-    partial = _tree_sum(partial, n_parts, TREE_FAN_IN)
+    last = TREE_FAN_IN if hessians else min(TREE_FAN_IN, max(1, SUMS_TO_DRIVER_BYTES // (8 * m * (3 + q))))
+    partial = _tree_sum(partial, n_parts, last)
     if not hessians:
         total = _added(r["blob"] for r in partial.collect()).reshape(m, 3 + q)
         return PassResult(total[:, 0], total[:, 3:], total[:, 1], total[:, 2])
@@ -180,31 +185,51 @@ def _run_pass(rows: DataFrame, n_parts: int, coefs: np.ndarray, folds: np.ndarra
         total[3 + q:] = np.linalg.inv(h).ravel()
         return table.slice(0, 1).set_column(2, "blob", pa.array([total.tobytes()], pa.binary()))
 
-    found = partial.groupBy("model").applyInArrow(finish, partial.schema).collect()
-    total = np.stack([np.frombuffer(r["blob"], dtype=np.float64) for r in sorted(found, key=lambda r: r["model"])])
-    return PassResult(total[:, 0], total[:, 3:3 + q], total[:, 1], total[:, 2], total[:, 3 + q:].reshape(m, q, q))
+    spread = min(m, rows.sparkSession.sparkContext.defaultParallelism)
+    inverses = partial.repartition(spread, "model").groupBy("model").applyInArrow(finish, partial.schema).select("model", "blob").persist()
+    found = inverses.select("model", F.substring("blob", 1, 8 * (3 + q)).alias("sums")).collect()
+    total = np.stack([np.frombuffer(r["sums"], dtype=np.float64) for r in sorted(found, key=lambda r: r["model"])])
+    return PassResult(total[:, 0], total[:, 3:], total[:, 1], total[:, 2], inverses)
+
+
+def _solved(inverses: DataFrame, vectors: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """The inverse Hessian of each model times its vector, worked out where the inverses are."""
+    def times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for j, blob in zip(batch.column("model").to_pylist(), batch.column("blob")):
+                if j in vectors:
+                    q = len(vectors[j])
+                    inverse = np.frombuffer(blob.as_buffer(), dtype=np.float64)[3 + q:].reshape(q, q)
+                    yield pa.RecordBatch.from_arrays([pa.array([j], pa.int32()), pa.array([(inverse @ vectors[j]).tobytes()], pa.binary())],
+                                                     names=["model", "blob"])
+
+    return {r["model"]: np.frombuffer(r["blob"], dtype=np.float64) for r in inverses.mapInArrow(times, inverses.schema).collect()}
 
 
 # ---------------------------------------------------------------- the solver
 
 class _Curvature:
-    """The inverse Hessian of one model, corrected by the last steps and the changes of gradient along them."""
+    """What the last steps of one model, and the changes of gradient along them, add to its inverse Hessian.
 
-    def __init__(self, inverse: np.ndarray):
-        self.inverse, self.seen = inverse, []
+    The step that would bring a gradient to zero is ``after(inverse @ before(gradient))``.
+    """
+
+    def __init__(self):
+        self.seen, self.parts = [], []
 
     def learn(self, step: np.ndarray, change: np.ndarray) -> None:
         if step @ change > 0:
             self.seen = [*self.seen[-9:], (step, change, 1.0 / (step @ change))]
 
-    def solve(self, grad: np.ndarray) -> np.ndarray:
-        """The step that would bring ``grad`` to zero."""
-        v, parts = grad, []
+    def before(self, grad: np.ndarray) -> np.ndarray:
+        v, self.parts = grad, []
         for step, change, scale in reversed(self.seen):
-            parts.append(scale * (step @ v))
-            v = v - parts[-1] * change
-        v = self.inverse @ v
-        for (step, change, scale), part in zip(self.seen, reversed(parts)):
+            self.parts.append(scale * (step @ v))
+            v = v - self.parts[-1] * change
+        return v
+
+    def after(self, v: np.ndarray) -> np.ndarray:
+        for (step, change, scale), part in zip(self.seen, reversed(self.parts)):
             v = v + (part - scale * (change @ v)) * step
         return v
 
@@ -212,24 +237,29 @@ class _Curvature:
 def _minimised(rows: DataFrame, n_parts: int, start: np.ndarray, folds: np.ndarray, weights: np.ndarray, c: float) -> np.ndarray:
     """The models of all ``folds`` at one ``c``, from ``start``. A model that does not converge is an error."""
     coefs, at = start.copy(), np.arange(len(start))
+    inverses = None
 
-    def evaluated(points: np.ndarray, models: np.ndarray, hessians: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    def evaluated(points: np.ndarray, models: np.ndarray, hessians: bool = False) -> tuple[np.ndarray, np.ndarray, DataFrame | None]:
         """Objective and gradient of ``models``, one at each point."""
         res = _run_pass(rows, n_parts, points, folds[models], weights, np.full(len(points), c) if hessians else None)
         flat = points.copy()
         flat[:, 0] = 0.0
-        return 0.5 * (flat ** 2).sum(axis=1) + c * res.loss, c * res.grad + flat, res.inverse
+        return 0.5 * (flat ** 2).sum(axis=1) + c * res.loss, c * res.grad + flat, res.inverses
 
     for turn in range(MAX_PASSES):
         if turn % GRADIENT_PASSES == 0:
-            obj, grad, inverse = evaluated(coefs[at], at, hessians=True)
-            curved = [_Curvature(i) for i in inverse]
-        steps = np.stack([k.solve(g) for k, g in zip(curved, grad)])
+            if inverses is not None:
+                inverses.unpersist()
+            obj, grad, inverses = evaluated(coefs[at], at, hessians=True)
+            curved, places = [_Curvature() for _ in at], np.arange(len(at))
+        solved = _solved(inverses, {int(i): k.before(g) for i, k, g in zip(places, curved, grad)})
+        steps = np.stack([k.after(solved[i]) for i, k in zip(places, curved)])
         near = np.abs(steps).max(axis=1) <= STEP_TOL * np.maximum(1.0, np.abs(coefs[at]).max(axis=1))
         coefs[at[near]] -= steps[near]
-        at, steps, obj, grad = at[~near], steps[~near], obj[~near], grad[~near]
+        at, places, steps, obj, grad = at[~near], places[~near], steps[~near], obj[~near], grad[~near]
         curved = [k for k, done in zip(curved, near) if not done]
         if not len(at):
+            inverses.unpersist()
             return coefs
         slope = (steps * grad).sum(axis=1)
         trial = coefs[at] - steps

@@ -83,3 +83,17 @@ def test_fit_in_principal_axes_equals_plain_fit(spark, data):
         ref = _newton_direct(x[m], y[m], copies[m], r["c"])
         assert np.allclose([r["intercept"], *r["coefficients"]], ref, atol=1e-6 * max(1.0, np.abs(ref).max()))
     rows.unpersist()
+
+
+def test_inverse_hessians_stay_on_the_cluster(spark):
+    x, c = np.random.default_rng(5).normal(size=(60, 3)), 2.0
+    rows = spark.createDataFrame([(v.tolist(), i % 2, i % 3, 1) for i, v in enumerate(x)],
+                                 "scaled array<double>, label int, fold int, fold_copies bigint")
+    found = training._run_pass(rows, rows.rdd.getNumPartitions(), np.zeros((3, 4)), np.arange(3), np.ones(2), np.full(3, c))
+    assert not any(isinstance(v, np.ndarray) and v.size > 3 * 4 for v in vars(found).values())
+    v = np.arange(1.0, 5.0)
+    got = training._solved(found.inverses, {0: v, 2: v})
+    assert sorted(got) == [0, 2]
+    for f, step in got.items():
+        xa = np.hstack([np.ones((40, 1)), x[np.arange(60) % 3 != f]])
+        assert np.allclose((c * 0.25 * xa.T @ xa + np.diag([0.0, 1, 1, 1])) @ step, v)
