@@ -6,8 +6,9 @@ Objective per model: ``½‖β‖² + C·Σ wᵢ·(ln(1 + e^{zᵢ}) − yᵢ·z
 The training rows stay distributed, and every pass over them serves all models of
 the batch (NumPy on Arrow batches). Models of one regularisation value are fitted
 together, one per fold. Their first pass adds up Hessians, which are inverted in tasks
-of their own and stay on the cluster. All further passes need gradients only, a few hundred
+of their own and stay on the cluster. Further passes need gradients only, a few hundred
 numbers a model: quasi-Newton steps start from the inverse and learn from each step how it changes.
+As soon as steps stop shrinking quickly, new Hessians are cheaper than more passes.
 
 The grid is walked from small to large ``C``. Coefficients change evenly with the
 logarithm of ``C``, so each value starts where the last two point to, and converges in
@@ -58,8 +59,8 @@ TREE_FAN_IN = 16
 
 STEP_TOL = 1e-6
 """A model is done when its step is below this, relative to its largest coefficient; the step is still taken."""
-GRADIENT_PASSES = 15
-"""Passes after which models that have not converged get new Hessians."""
+SHRINKING = 0.4
+"""Models get new Hessians when a step is longer than this part of the step before it."""
 MAX_PASSES = 300
 
 
@@ -107,6 +108,15 @@ class PassResult:
     inverses: DataFrame | None = None  # model, blob: the sums and the inverse Hessian of the objective; persisted
 
 
+def _examples(batches: Iterator[pa.RecordBatch], q: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Features after a column of ones, labels, folds and copies, few rows at a time."""
+    for batch in in_pieces(batches):
+        xa = np.ones((batch.num_rows, q))
+        xa[:, 1:] = batch.column("scaled").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, q - 1)
+        y, fold, cnt = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "fold", "fold_copies"))
+        yield xa, y.astype(np.float64), fold, cnt.astype(np.float64)
+
+
 def _partition_stats(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, folds: np.ndarray,
                      weights: np.ndarray, want_hessian: bool) -> Iterator[pa.RecordBatch]:
     """Sums of every model over one partition: loss, held-out hits, gradient and, if wanted, Hessian.
@@ -116,12 +126,7 @@ def _partition_stats(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, folds
     m, q = coefs.shape
     sums = np.zeros((m, 3 + q))
     hess = np.zeros((m, q, q)) if want_hessian else None
-    for batch in in_pieces(batches):
-        xa = np.ones((batch.num_rows, q))
-        xa[:, 1:] = batch.column("scaled").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, q - 1)
-        y = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-        fold = batch.column("fold").to_numpy(zero_copy_only=False)
-        cnt = batch.column("fold_copies").to_numpy(zero_copy_only=False).astype(np.float64)
+    for xa, y, fold, cnt in _examples(batches, q):
         z = xa @ coefs.T                                   # (n, M)
         held = fold[:, None] == folds[None, :]
         sw = (cnt * weights[y.astype(np.int64)])[:, None] * ~held
@@ -141,16 +146,22 @@ def _partition_stats(batches: Iterator[pa.RecordBatch], coefs: np.ndarray, folds
                                          names=["model", "part", "blob"])
 
 
-def _added(blobs: Iterable[bytes]) -> np.ndarray:
-    total = 0.0
+def _added(blobs: Iterable[bytes | pa.Buffer]) -> np.ndarray:
+    blobs = iter(blobs)
+    total = np.frombuffer(next(blobs), dtype=np.float64).copy()
     for b in blobs:
-        total = total + np.frombuffer(b, dtype=np.float64)
+        total += np.frombuffer(b, dtype=np.float64)
     return total
 
 
+def _added_rows(table: pa.Table) -> np.ndarray:
+    """The sum of the partial sums in ``table``, read where they lie, as Hessians are large."""
+    return _added(b.as_buffer() for b in table["blob"])
+
+
 def _add(table: pa.Table) -> pa.Table:
     """One row for the partial sums of a model."""
-    return table.slice(0, 1).set_column(2, "blob", pa.array([_added(table["blob"].to_pylist()).tobytes()], pa.binary()))
+    return table.slice(0, 1).set_column(2, "blob", pa.array([_added_rows(table).tobytes()], pa.binary()))
 
 
 def _tree_sum(partial: DataFrame, n_parts: int, last: int) -> DataFrame:
@@ -178,7 +189,7 @@ def _run_pass(rows: DataFrame, n_parts: int, coefs: np.ndarray, folds: np.ndarra
         return PassResult(total[:, 0], total[:, 3:], total[:, 1], total[:, 2])
 
     def finish(table: pa.Table) -> pa.Table:
-        total = _added(table["blob"].to_pylist())
+        total = _added_rows(table)
         h = c[table["model"][0].as_py()] * total[3 + q:].reshape(q, q)
         h[np.arange(1, q), np.arange(1, q)] += 1.0
         h[0, 0] += 1e-12 * max(1.0, h[0, 0])
@@ -206,6 +217,24 @@ def _solved(inverses: DataFrame, vectors: dict[int, np.ndarray]) -> dict[int, np
     return {r["model"]: np.frombuffer(r["blob"], dtype=np.float64) for r in inverses.mapInArrow(times, inverses.schema).collect()}
 
 
+def _losses_along(rows: DataFrame, n_parts: int, coefs: np.ndarray, steps: np.ndarray, lengths: np.ndarray,
+                  folds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The loss of every model at ``coefs - length * steps``, a row for each of ``lengths``."""
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(lengths), len(coefs)))
+        for xa, y, fold, cnt in _examples(batches, coefs.shape[1]):
+            z, change = xa @ coefs.T, xa @ steps.T
+            sw = (cnt * weights[y.astype(np.int64)])[:, None] * (fold[:, None] != folds[None, :])
+            for i, a in enumerate(lengths):
+                at = z - a * change
+                total[i] += (sw * (np.logaddexp(0.0, at) - y[:, None] * at)).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([TaskContext.get().partitionId()], pa.int32()),
+                                          pa.array([total.tobytes()], pa.binary())], names=["model", "part", "blob"])
+
+    partial = _tree_sum(rows.mapInArrow(losses, "model int, part int, blob binary"), n_parts, TREE_FAN_IN)
+    return _added(r["blob"] for r in partial.collect()).reshape(len(lengths), len(coefs))
+
+
 # ---------------------------------------------------------------- the solver
 
 class _Curvature:
@@ -237,44 +266,52 @@ class _Curvature:
 def _minimised(rows: DataFrame, n_parts: int, start: np.ndarray, folds: np.ndarray, weights: np.ndarray, c: float) -> np.ndarray:
     """The models of all ``folds`` at one ``c``, from ``start``. A model that does not converge is an error."""
     coefs, at = start.copy(), np.arange(len(start))
-    inverses = None
+    inverses, outdated = None, True
+
+    def objective(points: np.ndarray, loss: np.ndarray) -> np.ndarray:
+        return 0.5 * (points[..., 1:] ** 2).sum(axis=-1) + c * loss
 
     def evaluated(points: np.ndarray, models: np.ndarray, hessians: bool = False) -> tuple[np.ndarray, np.ndarray, DataFrame | None]:
         """Objective and gradient of ``models``, one at each point."""
         res = _run_pass(rows, n_parts, points, folds[models], weights, np.full(len(points), c) if hessians else None)
         flat = points.copy()
         flat[:, 0] = 0.0
-        return 0.5 * (flat ** 2).sum(axis=1) + c * res.loss, c * res.grad + flat, res.inverses
+        return objective(points, res.loss), c * res.grad + flat, res.inverses
 
-    for turn in range(MAX_PASSES):
-        if turn % GRADIENT_PASSES == 0:
+    for _ in range(MAX_PASSES):
+        if outdated:
             if inverses is not None:
                 inverses.unpersist()
             obj, grad, inverses = evaluated(coefs[at], at, hessians=True)
-            curved, places = [_Curvature() for _ in at], np.arange(len(at))
+            curved, places, before = [_Curvature() for _ in at], np.arange(len(at)), np.full(len(at), np.inf)
         solved = _solved(inverses, {int(i): k.before(g) for i, k, g in zip(places, curved, grad)})
         steps = np.stack([k.after(solved[i]) for i, k in zip(places, curved)])
-        near = np.abs(steps).max(axis=1) <= STEP_TOL * np.maximum(1.0, np.abs(coefs[at]).max(axis=1))
+        size = np.abs(steps).max(axis=1)
+        near = size <= STEP_TOL * np.maximum(1.0, np.abs(coefs[at]).max(axis=1))
         coefs[at[near]] -= steps[near]
-        at, places, steps, obj, grad = at[~near], places[~near], steps[~near], obj[~near], grad[~near]
+        at, places, steps, obj, grad, size, before = (v[~near] for v in (at, places, steps, obj, grad, size, before))
         curved = [k for k, done in zip(curved, near) if not done]
         if not len(at):
             inverses.unpersist()
             return coefs
+        outdated = bool((size > SHRINKING * before).any())
+        if outdated:
+            continue
         slope = (steps * grad).sum(axis=1)
-        trial = coefs[at] - steps
+        trial, before = coefs[at] - steps, size
         new_obj, new_grad, _ = evaluated(trial, at)
         bad = np.flatnonzero(~(new_obj <= obj - 1e-4 * slope + 1e-12 * np.abs(obj)))
-        if len(bad):  # try all shorter steps in one pass, and take the longest that helps
+        if len(bad):  # take the longest of the shorter steps that helps, and look at the Hessians there
             shorter = 0.5 ** np.arange(1, 21)
-            tries = np.concatenate([coefs[at[bad]] - a * steps[bad] for a in shorter])
-            objs, grads, _ = evaluated(tries, np.tile(at[bad], len(shorter)))
-            for k, j in enumerate(bad):
-                good = np.flatnonzero(objs[k::len(bad)] <= obj[j] - 1e-4 * shorter * slope[j] + 1e-12 * abs(obj[j]))
-                i = (good[0] if len(good) else len(shorter) - 1) * len(bad) + k
-                trial[j], new_obj[j], new_grad[j] = tries[i], objs[i], grads[i]
-        for k, step, change in zip(curved, trial - coefs[at], new_grad - grad):
-            k.learn(step, change)
+            tries = coefs[at[bad]] - shorter[:, None, None] * steps[bad]
+            objs = objective(tries, _losses_along(rows, n_parts, coefs[at[bad]], steps[bad], shorter, folds[at[bad]], weights))
+            helps = objs <= obj[bad] - 1e-4 * shorter[:, None] * slope[bad] + 1e-12 * np.abs(obj[bad])
+            helps[-1] = True
+            trial[bad] = tries[helps.argmax(axis=0), np.arange(len(bad))]
+            outdated = True
+        else:
+            for k, step, change in zip(curved, trial - coefs[at], new_grad - grad):
+                k.learn(step, change)
         coefs[at], obj, grad = trial, new_obj, new_grad
     raise RuntimeError(f"no convergence for C = {c} in folds {folds[at].tolist()}")
 

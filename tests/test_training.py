@@ -97,3 +97,19 @@ def test_inverse_hessians_stay_on_the_cluster(spark):
     for f, step in got.items():
         xa = np.hstack([np.ones((40, 1)), x[np.arange(60) % 3 != f]])
         assert np.allclose((c * 0.25 * xa.T @ xa + np.diag([0.0, 1, 1, 1])) @ step, v)
+
+
+def test_large_c_takes_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(150, 30)) * np.geomspace(1, 0.01, 30)
+    y = (x[:, 0] + 0.3 * rng.normal(size=150) > 0).astype(int)
+    rows = _rows(spark, x, y, np.arange(150) % 3, np.ones(150, int), 2)
+    passes, run = [], training._run_pass
+    monkeypatch.setattr(training, "_run_pass", lambda *a: passes.append(len(a[2])) or run(*a))
+    found = training.fit_path(rows, [0, 1, 2], [1.0, 100.0, 1e4], {0: 1.0, 1: 1.0}, 30, 2)
+    for r in found:
+        m = np.arange(150) % 3 != r["fold"]
+        ref = _newton_direct(x[m], y[m], np.ones(m.sum()), r["c"])
+        assert np.allclose([r["intercept"], *r["coefficients"]], ref, atol=1e-5 * max(1.0, np.abs(ref).max()))
+    assert len(passes) <= 60 and max(passes) <= 9  # nine models are scored together at the end
+    rows.unpersist()
