@@ -1,5 +1,7 @@
 """Plan-shape checks: the spectral job stays a map-only stage over the file scan."""
 
+import pyarrow as pa
+
 from somnia.operators import spectral
 from somnia.plans import jobs
 
@@ -16,3 +18,14 @@ def test_outcome_reader_prunes_columns(spark, sf001):
     df = jobs.read_outcomes(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<nsrrid:bigint,any_cvd:int>" in plan
+
+
+def test_tasks_get_wide_rows_in_small_batches(spark, scratch):
+    spark.range(0, 24, 1, 1).selectExpr("id", "repeat('x', 1000000) as content").write.parquet(f"{scratch}/edf_files.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = jobs.table(spark, scratch, "edf_files").coalesce(1).mapInArrow(sizes, "size long").collect()
+    assert sum(r.size for r in found) > 24e6 and max(r.size for r in found) < 8e6
