@@ -8,6 +8,7 @@ step sorts a whole split on one task.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def accuracy(scored: DataFrame) -> DataFrame:
 
 def _grid(spark: SparkSession, splits=SPLITS) -> DataFrame:
     cells = [(s, a, b) for s in splits for a in (0, 1) for b in (0, 1)]
-    return spark.createDataFrame(cells, "split string, label int, prediction int")
+    split, label, prediction = zip(*cells)
+    return spark.createDataFrame(pa.table({"split": split, "label": pa.array(label, pa.int32()), "prediction": pa.array(prediction, pa.int32())}))
 
 
 def confusion_counts(scored: DataFrame, splits=SPLITS) -> DataFrame:

@@ -30,7 +30,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from somnia.functions.vectors import in_pieces
 
@@ -424,13 +423,9 @@ def fit(fold_rows: DataFrame, folds: Sequence[int], cs: Sequence[float], class_w
 
 
 def path_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("fold", T.IntegerType()), T.StructField("c", T.DoubleType()),
-        T.StructField("accuracy", T.DoubleType()), T.StructField("intercept", T.DoubleType()),
-        T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-    ])
-    return spark.createDataFrame([(r["fold"], r["c"], r["accuracy"], r["intercept"], r["coefficients"])
-                                  for r in results], schema)
+    """The results as a table, handed over as Arrow data, so that reading it starts no Python workers."""
+    types = {"fold": pa.int32(), "c": pa.float64(), "accuracy": pa.float64(), "intercept": pa.float64(), "coefficients": pa.list_(pa.float64())}
+    return spark.createDataFrame(pa.table({name: pa.array([r[name] for r in results], kind) for name, kind in types.items()}))
 
 
 def average_best_models(path: DataFrame) -> DataFrame:

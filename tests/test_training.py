@@ -113,3 +113,12 @@ def test_large_c_takes_few_passes(spark, monkeypatch):
         assert np.allclose([r["intercept"], *r["coefficients"]], ref, atol=1e-5 * max(1.0, np.abs(ref).max()))
     assert len(passes) <= 60 and max(passes) <= 9  # nine models are scored together at the end
     rows.unpersist()
+
+
+def test_reading_a_path_starts_no_python(spark, capsys):
+    path = training.path_frame(spark, [{"fold": 1, "c": 0.5, "accuracy": float("nan"), "intercept": 0.1, "coefficients": [1.0, 2.0]}])
+    path.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert path.dtypes == [("fold", "int"), ("c", "double"), ("accuracy", "double"), ("intercept", "double"), ("coefficients", "array<double>")]
+    row = path.first()
+    assert np.isnan(row.accuracy) and row.coefficients == [1.0, 2.0]
