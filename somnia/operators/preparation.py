@@ -143,7 +143,8 @@ def stratified_folds(keys: DataFrame, n_folds: int) -> DataFrame:
     Within each label, copies are ranked by ``md5('fold:' || recording_id)`` and
     dealt round-robin, so fold sizes per label differ by at most one. Output:
     one row per key and fold it reaches, with ``fold_copies`` copies in it.
-    Only ids and labels are ranked; the features join the outcome.
+    Only ids and labels are ranked; the features join the outcome in a shuffle,
+    since neither side is small enough for Spark's driver at every size.
     """
     key = F.md5(F.concat(F.lit(f"{FOLD_SEED}:"), F.col("recording_id")))
     narrow = keys.select("recording_id", "label", "copies", key.alias("_key"))
@@ -155,5 +156,5 @@ def stratified_folds(keys: DataFrame, n_folds: int) -> DataFrame:
         ((F.col("rows_before") + j) % n_folds).cast("int").alias("fold"),
         (F.lit(1) + F.floor((c - 1 - j) / n_folds)).cast("bigint").alias("fold_copies")))
     dealt = ranked.select("recording_id", "label", F.explode(deal).alias("_d")).select("recording_id", "label", "_d.*")
-    return keys.join(dealt, ["recording_id", "label"]) \
+    return keys.join(dealt.hint("merge"), ["recording_id", "label"]) \
         .select(*[x for x in keys.columns if x != "copies"], "fold", "fold_copies")

@@ -42,7 +42,7 @@ FAVOR_CVD_WEIGHTS = {0: 0.25, 1: 2.9}
 HESSIAN_BUDGET_BYTES = 256 << 20
 """Cap on the Hessian bytes that a task adds up; larger batches of models are split."""
 
-SUMS_TO_DRIVER_BYTES = 1 << 20
+SUMS_TO_DRIVER_BYTES = 1 << 17
 """Sums of one pass are added up on the cluster until the driver gets about this much, or one sum a model."""
 
 SCORED_TOGETHER = 128

@@ -62,3 +62,11 @@ def test_repeated_outcomes_multiply_and_unknown_dropped(spark):
     rows = c.rows.collect()
     assert sorted((r.recording_id, r.label) for r in rows) == [("s1-100", 1), ("s1-100", 1), ("s1-200", 0)]
     assert [r.subject_id for r in c.unlabelled.collect()] == [200]
+
+
+def test_folds_join_features_in_a_shuffle(spark, capsys):
+    keys = spark.range(20).selectExpr("concat('s1-', id) as recording_id", "cast(id % 2 as int) as label", "1L as copies", "array(1.5D) as scaled")
+    folds = preparation.stratified_folds(keys, 5)
+    folds.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+    assert sorted(r.fold for r in folds.collect()) == sorted([*range(5)] * 4)

@@ -115,6 +115,23 @@ def test_large_c_takes_few_passes(spark, monkeypatch):
     rows.unpersist()
 
 
+def test_wide_sums_of_a_pass_are_added_before_the_driver_gets_them(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(64, 200))
+    rows = _rows(spark, x, np.arange(64) % 2, np.zeros(64, dtype=int), np.ones(64, dtype=int), 8)
+    received = []
+
+    def added(blobs, add=training._added):
+        received.extend(blobs)
+        return add(received)
+
+    monkeypatch.setattr(training, "_added", added)
+    coefs = np.zeros((40, 201))
+    found = training._run_pass(rows, 8, coefs, np.full(40, -1), np.ones(2))
+    assert sum(map(len, received)) <= max(training.SUMS_TO_DRIVER_BYTES, 8 * 40 * 204)
+    assert np.allclose(found.loss, 64 * np.log(2)) and len(received) < 8
+    rows.unpersist()
+
+
 def test_reading_a_path_starts_no_python(spark, capsys):
     path = training.path_frame(spark, [{"fold": 1, "c": 0.5, "accuracy": float("nan"), "intercept": 0.1, "coefficients": [1.0, 2.0]}])
     path.explain()
