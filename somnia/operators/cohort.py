@@ -104,11 +104,12 @@ def with_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row for each of a recording's distinct labels, with ``copies``; recordings without an outcome vanish.
 
     A quality-control subject may own a large part of all recordings. Its recordings are spread over ``SPREAD`` keys,
-    each of which gets a copy of the subject's few labels, so no task has to take them all.
+    each of which gets a copy of the subject's few labels, so no task has to take them all. The copies are shuffled:
+    broadcast, they would all pass through Spark's driver.
     """
     part = F.pmod(F.xxhash64("recording_id"), F.lit(SPREAD)).cast("int")
     everywhere = outcomes_by_subject(outcomes).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return features.withColumn("_part", part).join(everywhere, ["subject_id", "_part"]) \
+    return features.withColumn("_part", part).join(everywhere.hint("merge"), ["subject_id", "_part"]) \
         .select("recording_id", "subject_id", "features", F.explode("outcomes").alias("o")) \
         .select("recording_id", "subject_id", "o.label", "features", "o.copies")
 

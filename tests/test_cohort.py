@@ -64,6 +64,15 @@ def test_repeated_outcomes_multiply_and_unknown_dropped(spark):
     assert [r.subject_id for r in c.unlabelled.collect()] == [200]
 
 
+def test_rows_of_cohort_joins_are_shuffled(spark, capsys):
+    features = spark.range(4).selectExpr("concat('s1-', id) as recording_id", "id as subject_id", "array(1.5D) as features")
+    outcomes = spark.range(4).selectExpr("id as nsrrid", "cast(id % 2 as int) as any_cvd")
+    joined = cohort.with_outcomes(features, outcomes)
+    joined.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+    assert sorted((r.recording_id, r.label, r.copies) for r in joined.collect()) == [(f"s1-{i}", i % 2, 1) for i in range(4)]
+
+
 def test_folds_join_features_in_a_shuffle(spark, capsys):
     keys = spark.range(20).selectExpr("concat('s1-', id) as recording_id", "cast(id % 2 as int) as label", "1L as copies", "array(1.5D) as scaled")
     folds = preparation.stratified_folds(keys, 5)
