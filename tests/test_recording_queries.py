@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from somnia.operators import signals
 from somnia.plans import jobs
 
 FIELDS = {"unit": (96, 8), "physical_min": (104, 8), "physical_max": (112, 8), "digital_min": (120, 8), "digital_max": (128, 8), "spr": (216, 8)}
@@ -117,3 +118,14 @@ def test_odd_numbers_in_headers_are_reported(spark, value):
     files = {"a-1.edf": edf_bytes(header, 2, record_seconds=value), "a-2.edf": edf_bytes([header[0] | {"pmin": value}, *header[1:]], 2)}
     got = edf.validate_edf_files(spark.createDataFrame(listing_rows(files), LISTING_SCHEMA)).collect()
     assert {r.recording_id: r.reason for r in got} == {"a-1": "invalid record duration", "a-2": "undefined calibration for EEG"}
+
+
+def test_calibration_adds_no_python_step(spark, capsys):
+    chunks = spark.createDataFrame(
+        [("a.edf", 0, "EEG", 0, 3, [-100, 0, 7], -1.5, 2.5, -100, 100), ("a.edf", 1, "ECG", 0, 1, [5], 0.0, 1.0, 9, 9)],
+        "path string, channel_idx int, channel string, start_idx long, n_samples long, samples array<smallint>, "
+        "physical_min double, physical_max double, digital_min int, digital_max int")
+    values = signals.calibrate(chunks)
+    values.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert [r.samples for r in values.collect()] == [[(v + 100.0) / 200.0 * 4.0 - 1.5 for v in (-100, 0, 7)]]
