@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,9 +127,9 @@ def weights_by_frequency(model: DataFrame, conf: list[ChannelSetting], resolutio
 def model_table(c: Cohort, model: TrainedModel) -> DataFrame:
     """Everything that scoring needs, in one row to be saved: intercept, coefficients, means and deviations."""
     stats = c.statistics.orderBy("position").collect()
-    row = (model.intercept, [float(v) for v in model.coefficients], [r["mean"] for r in stats], [r["std"] for r in stats])
-    return c.keys.sparkSession.createDataFrame(
-        [row], "intercept double, coefficients array<double>, means array<double>, deviations array<double>")
+    vectors = {"coefficients": model.coefficients, "means": [r["mean"] for r in stats], "deviations": [r["std"] for r in stats]}
+    return c.keys.sparkSession.createDataFrame(pa.table(
+        {"intercept": pa.array([model.intercept])} | {name: pa.array([v], pa.list_(pa.float64())) for name, v in vectors.items()}))
 
 
 def diagnose(spectra: DataFrame, model: DataFrame, channels: Sequence[str] = cohort.FEATURE_CHANNELS) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from somnia.operators import training
-from somnia.plans import jobs, training_job
+from somnia.plans import cohort_job, jobs, training_job
 
 
 @pytest.fixture
@@ -83,3 +83,12 @@ def test_separable_rows_and_a_wide_grid_converge(spark):
         p = 1 / (1 + np.exp(-(r["intercept"] + x[own] @ b)))
         slope = b + r["c"] * x[own].T @ (p - y[own])
         assert np.abs(slope).max() < 1e-4 * max(1.0, r["c"] * np.abs(x[own].T @ (p * (1 - p))).max()) and abs((p - y[own]).sum()) * r["c"] < 1e-3
+
+
+def test_saved_model_is_written_without_python(spark, capsys):
+    statistics = spark.createDataFrame([(1, 4.0, 0.5), (0, 3.0, 2.0)], "position int, mean double, std double")
+    cohort = cohort_job.Cohort(keys=statistics, unlabelled=statistics, statistics=statistics)
+    saved = training_job.model_table(cohort, training_job.TrainedModel(None, None, 0.25, np.array([1.0, -1.0])))
+    saved.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert tuple(saved.first()) == (0.25, [1.0, -1.0], [3.0, 4.0], [2.0, 0.5])
